@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each statement reads the dataset's tables as views named like the tables
+and is used by the tests to check the Spark job's result.
+"""
+
+ORACLES: dict[str, str] = {}

@@ -1,0 +1,56 @@
+"""A Parquet replica of a warehouse table, versioned by micro-batch.
+
+Plain Parquet has no ``MERGE INTO``, and a job must never overwrite the
+folder it reads.  Each merge therefore writes a complete new version into its
+own folder ``v=<batch id>-<attempt>``; Spark's committer writes ``_SUCCESS``
+when the write job commits, and readers take the complete version with the
+highest batch id.  A failed write leaves an incomplete folder that no reader
+picks, so a batch is committed as one unit or not at all; a batch run again
+after a crash writes a fresh attempt folder with the same content.
+
+Rows keep the hidden merge metadata (see :mod:`ledgerline.operators.merge`),
+so deleted keys persist as tombstones and merges stay idempotent.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.sources.files import exists, list_subdirs
+
+SUCCESS = "_SUCCESS"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _versions(self) -> list[tuple[int, str]]:
+        out = []
+        for name in list_subdirs(self.spark, self.path):
+            if not name.startswith("v="):
+                continue
+            batch = name[2:].split("-", 1)[0]
+            if batch.isdigit() and exists(self.spark, f"{self.path}/{name}/{SUCCESS}"):
+                out.append((int(batch), name))
+        return sorted(out)
+
+    def latest(self, below: int | None = None) -> tuple[int, str] | None:
+        """Newest complete version, optionally only among batch ids below ``below``."""
+        vs = [v for v in self._versions() if below is None or v[0] < below]
+        return vs[-1] if vs else None
+
+    def read(self, version: tuple[int, str] | None = None) -> DataFrame | None:
+        v = version or self.latest()
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{v[1]}")
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Write a new complete version for ``batch_id``; returns its folder."""
+        folder = f"{self.path}/v={batch_id}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(folder)
+        return folder

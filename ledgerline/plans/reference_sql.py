@@ -1,7 +1,227 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each statement reads the dataset's tables as views named like the tables
-and is used by the tests to check the Spark job's result.
+(``payment_changes``, ``wh_transaction``, ``source_databases``, ...) and is
+used by the tests to check the Spark job with the same name.  The statements
+are written independently of the Spark code: a window ``row_number`` picks
+the last image per key, where the Spark jobs use partial aggregation.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+# Declared columns of the four source tables, in declared order, with their
+# declared types; the first column is the primary key.
+DECLARED_COLUMNS = {
+    "transaction": [
+        ("transactionID", "BIGINT"), ("ACR", "STRING"), ("amount", "DECIMAL(11,2)"), ("codeOTP", "STRING"),
+        ("createdDate", "TIMESTAMP(0)"), ("mobileNo", "STRING"), ("status", "INT"), ("transactionType", "INT"),
+        ("updatedDate", "TIMESTAMP(0)"), ("userKey", "STRING"), ("merchantID", "BIGINT"), ("operatorID", "BIGINT"),
+        ("productID", "BIGINT"), ("transactionPeriod", "STRING"), ("processed", "INT"), ("action", "INT"),
+        ("accountId", "STRING"), ("integrationId", "STRING"), ("productReference", "STRING"),
+        ("acknowledge", "INT"), ("refund", "INT"), ("currency", "STRING"), ("merchantUrl", "STRING"),
+        ("paymentToken", "STRING"), ("transactionStatusID", "STRING"), ("cnic", "STRING"), ("sessionId", "STRING"),
+        ("isDirectPay", "INT"), ("auto_recon_flag", "INT"), ("payableAmount", "DECIMAL(11,2)"),
+        ("feeAmount", "DECIMAL(11,2)"), ("feeAppliedState", "INT"), ("orderPrefix", "STRING"),
+        ("credentials", "BIGINT"),
+    ],
+    "api_logs": [
+        ("logId", "BIGINT"), ("action", "INT"), ("createdDate", "TIMESTAMP(0)"), ("platform", "INT"),
+        ("transaction_transactionID", "BIGINT"), ("comments", "STRING"), ("recursion_recursionID", "BIGINT"),
+        ("ResponseCode", "STRING"), ("Response", "STRING"),
+    ],
+    "chargeback": [
+        ("chargebackId", "BIGINT"), ("merchantId", "BIGINT"), ("operatorId", "BIGINT"), ("transactionId", "BIGINT"),
+        ("amount", "DECIMAL(11,2)"), ("createdDate", "TIMESTAMP(0)"), ("updatedDate", "TIMESTAMP(0)"),
+        ("status", "STRING"), ("remarks", "STRING"), ("refundMode", "INT"), ("approvalExpiry", "TIMESTAMP(0)"),
+        ("operatorComments", "STRING"), ("merchantComments", "STRING"), ("operatorfile", "STRING"),
+        ("merchantfile", "STRING"),
+    ],
+    "refund_requests": [
+        ("id", "BIGINT"), ("mobileNo", "STRING"), ("transactionId", "BIGINT"), ("referenceNumber", "STRING"),
+        ("status", "INT"), ("createdDate", "TIMESTAMP(0)"), ("cnic", "STRING"), ("amount", "DECIMAL(11,2)"),
+        ("payment_ids", "STRING"), ("isPartial", "INT"), ("updatedDate", "TIMESTAMP(0)"), ("merchantId", "BIGINT"),
+        ("operatorId", "BIGINT"), ("payableAmount", "DECIMAL(11,2)"), ("chargedAmount", "DECIMAL(11,2)"),
+        ("payableRefund", "DECIMAL(11,2)"), ("feeAmount", "DECIMAL(11,2)"), ("feeAppliedState", "INT"),
+        ("mode", "STRING"), ("refundUserKey", "STRING"), ("chargebackId", "BIGINT"), ("isManualRefund", "INT"),
+        ("userKey", "STRING"), ("currency", "STRING"),
+    ],
+}
+
+FEEDS = {
+    "transaction": "payment_changes",
+    "api_logs": "api_log_changes",
+    "chargeback": "chargeback_changes",
+    "refund_requests": "refund_changes",
+}
+
+DECIMAL_TEXT = r"\s*[+-]?(\d+(\.\d{0,2})?|\.\d{1,2})\s*"
+ZERO_DATE = r"0000-00-00([T ]00:00:00(\.0+)?)?Z?"
+WHOLE_SECONDS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})"
+
+
+def _q(name: str) -> str:
+    return '"' + name + '"'
+
+
+def _decimal_bad(image: str, col: str) -> str:
+    v = f"{image}.{_q(col)}"
+    return (
+        f"({v} IS NOT NULL AND NOT (regexp_full_match({v}, '{DECIMAL_TEXT}') "
+        f"AND TRY_CAST(trim({v}) AS DECIMAL(11,2)) IS NOT NULL))"
+    )
+
+
+def _typed(col: str, declared: str) -> str:
+    v = f"img.{_q(col)}"
+    if declared == "BIGINT":
+        return f"CAST({v} AS BIGINT) AS {_q(col)}"
+    if declared == "INT":
+        return f"CAST({v} AS INTEGER) AS {_q(col)}"
+    if declared.startswith("DECIMAL"):
+        return f"TRY_CAST(trim({v}) AS DECIMAL(11,2)) AS {_q(col)}"
+    if declared.startswith("TIMESTAMP"):
+        wall = f"TRY_CAST(replace(regexp_extract(trim({v}), '{WHOLE_SECONDS}', 0), 'T', ' ') AS TIMESTAMP)"
+        return (
+            f"CASE WHEN {v} IS NULL OR regexp_full_match(trim({v}), '{ZERO_DATE}') THEN NULL "
+            f"WHEN ends_with(trim({v}), 'Z') THEN timezone(server_time_zone, timezone('UTC', {wall})) "
+            f"ELSE {wall} END AS {_q(col)}"
+        )
+    return f"{v} AS {_q(col)}"
+
+
+def images_cte(table: str, valid_only: bool = True) -> str:
+    """CTEs ``{table}_recs``, ``{table}_valid`` and ``{table}_img`` (typed row images)."""
+    cols = DECLARED_COLUMNS[table]
+    key = cols[0][0]
+    feed = FEEDS[table]
+    decimals = [c for c, t in cols if t.startswith("DECIMAL")]
+    bad_after = " OR ".join(_decimal_bad("after", c) for c in decimals) or "FALSE"
+    bad_before = " OR ".join(_decimal_bad("before", c) for c in decimals) or "FALSE"
+    typed = ",\n      ".join(_typed(c, t) for c, t in cols)
+    return f"""
+{table}_recs AS (
+  SELECT f.feed_partition, f.feed_offset, f.landed_at, f.op, f.before, f.after,
+         s.dbId, s.server_time_zone, f.source.db AS db_name, f.source.file AS log_file_text,
+         TRY_CAST(regexp_extract(f.source.file, '\\.(\\d+)$', 1) AS BIGINT) AS log_file,
+         f.source.pos AS log_pos, f.source."row" AS log_row, f.source.ts_ms AS commit_ms
+  FROM {feed} f JOIN source_databases s ON f.source.db = s.db_name
+  WHERE f.source."table" = '{table}'),
+{table}_valid AS (
+  SELECT * FROM {table}_recs
+  WHERE op IN ('c', 'u', 'd', 'r')
+    AND NOT (op IN ('c', 'r', 'u') AND (after IS NULL OR after.{_q(key)} IS NULL))
+    AND NOT (op IN ('u', 'd') AND (before IS NULL OR before.{_q(key)} IS NULL))
+    AND NOT (op IN ('c', 'r', 'u') AND ({bad_after}))
+    AND NOT (op IN ('u', 'd') AND ({bad_before}))),
+{table}_raw_img AS (
+  SELECT dbId, server_time_zone, log_file, log_pos, log_row, 0 AS image_sub,
+         CASE op WHEN 'u' THEN '-U' ELSE '-D' END AS kind, op, commit_ms,
+         landed_at, feed_partition, feed_offset, before AS img
+  FROM {table}_valid WHERE op IN ('u', 'd')
+  UNION ALL
+  SELECT dbId, server_time_zone, log_file, log_pos, log_row, 1 AS image_sub,
+         CASE WHEN op IN ('c', 'r') THEN '+I' ELSE '+U' END AS kind, op, commit_ms,
+         landed_at, feed_partition, feed_offset, after AS img
+  FROM {table}_valid WHERE op IN ('c', 'r', 'u')),
+{table}_img AS (
+  SELECT
+      {typed},
+      dbId, log_file, log_pos, log_row, image_sub, kind, op, commit_ms, landed_at, feed_partition, feed_offset
+  FROM {table}_raw_img)"""
+
+
+def last_cte(table: str, where: str = "TRUE") -> str:
+    key = DECLARED_COLUMNS[table][0][0]
+    return f"""
+{table}_last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY {_q(key)}, dbId
+      ORDER BY log_file DESC NULLS LAST, log_pos DESC NULLS LAST, log_row DESC NULLS LAST, image_sub DESC,
+               landed_at ASC, feed_partition ASC, feed_offset ASC) AS rn
+    FROM {table}_img WHERE {where}) x
+  WHERE rn = 1)"""
+
+
+def replicated_sql(table: str, deletes: str = "retain", where: str = "TRUE") -> str:
+    """The warehouse table after its feed (``deletes`` "retain" or "apply")."""
+    cols = DECLARED_COLUMNS[table]
+    key = cols[0][0]
+    names = ", ".join(_q(c) for c, _ in cols)
+    keep = "TRUE" if deletes == "retain" else "kind IN ('+I', '+U')"
+    return f"""WITH {images_cte(table)},{last_cte(table, where)}
+SELECT {names}, dbId FROM wh_{table} w
+WHERE NOT EXISTS (SELECT 1 FROM {table}_last l WHERE l.{_q(key)} = w.{_q(key)} AND l.dbId = w.dbId)
+UNION ALL
+SELECT {names}, dbId FROM {table}_last WHERE {keep}"""
+
+
+def latest_per_key_sql() -> str:
+    names = ", ".join(_q(c) for c, _ in DECLARED_COLUMNS["transaction"])
+    return f"""WITH {images_cte("transaction")},{last_cte("transaction")}
+SELECT {names}, dbId, kind AS last_kind FROM transaction_last"""
+
+
+# Snapshot instant of the point-in-time job: 2026-02-15 00:00:00 UTC in epoch ms.
+SNAPSHOT_AS_OF_MS = 1771113600000
+
+REPLICATED_TRANSACTION = replicated_sql("transaction")
+REPLICATED_API_LOGS = replicated_sql("api_logs")
+REPLICATED_CHARGEBACK = replicated_sql("chargeback")
+REPLICATED_REFUND_REQUESTS = replicated_sql("refund_requests")
+TRANSACTION_WITH_DELETES_APPLIED = replicated_sql("transaction", deletes="apply")
+TRANSACTION_SNAPSHOT_AS_OF = replicated_sql("transaction", deletes="apply", where=f"commit_ms < {SNAPSHOT_AS_OF_MS}")
+TRANSACTION_FROM_FEED_ALONE = latest_per_key_sql()
+
+SYNC_AUDIT = "WITH " + ",".join(
+    images_cte(t).strip() + f""",
+{t}_distinct AS (
+  SELECT DISTINCT dbId, log_file, log_pos, log_row, image_sub, kind FROM {t}_img)"""
+    for t in DECLARED_COLUMNS
+) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, dbId, kind, count(*) AS images FROM {t}_distinct GROUP BY dbId, kind"
+    for t in DECLARED_COLUMNS
+)
+
+TABLE_CHECKSUMS = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, dbId, count(*) AS rows,
+       min({_q(DECLARED_COLUMNS[t][0][0])}) AS key_min, max({_q(DECLARED_COLUMNS[t][0][0])}) AS key_max,
+       {"CAST(sum(amount) AS DECIMAL(21,2))" if t != "api_logs" else "CAST(NULL AS DECIMAL(21,2))"} AS amount_sum,
+       {"count(*) - count(amount)" if t != "api_logs" else "0"} AS null_amounts
+FROM ({replicated_sql(t)}) r GROUP BY dbId"""
+    for t in DECLARED_COLUMNS
+)
+
+DUPLICATE_DELIVERIES = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS feed_name, source.db AS db_name, source."table" AS table_name, source.file AS log_file,
+       source.pos AS log_pos, source."row" AS log_row, count(*) AS deliveries,
+       count(DISTINCT (feed_partition, feed_offset)) AS distinct_offsets,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM {feed} GROUP BY ALL HAVING count(*) > 1"""
+    for t, feed in FEEDS.items()
+)
+
+CURRENCY_TOTALS = f"""SELECT dbId, upper(trim(currency)) AS currency, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(21,2)) AS amount_sum, max(amount) AS max_amount
+FROM ({REPLICATED_TRANSACTION}) t GROUP BY ALL"""
+
+MERCHANT_DAILY_VOLUME = f"""SELECT merchantID, CAST(createdDate AS DATE) AS day, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(21,2)) AS amount_sum, CAST(sum(feeAmount) AS DECIMAL(21,2)) AS fee_sum,
+       CAST(sum(payableAmount) AS DECIMAL(21,2)) AS payable_sum, count(*) FILTER (WHERE refund = 1) AS refunded
+FROM ({REPLICATED_TRANSACTION}) t WHERE createdDate IS NOT NULL GROUP BY ALL"""
+
+ORACLES: dict[str, str] = {
+    "latest_per_key": TRANSACTION_FROM_FEED_ALONE,
+    "replicate_transaction": REPLICATED_TRANSACTION,
+    "replicate_api_logs": REPLICATED_API_LOGS,
+    "replicate_chargeback": REPLICATED_CHARGEBACK,
+    "replicate_refund_requests": REPLICATED_REFUND_REQUESTS,
+    "resume_replication": REPLICATED_TRANSACTION,
+    "apply_deletes": TRANSACTION_WITH_DELETES_APPLIED,
+    "snapshot_as_of": TRANSACTION_SNAPSHOT_AS_OF,
+    "sync_audit": SYNC_AUDIT,
+    "table_checksums": TABLE_CHECKSUMS,
+    "duplicate_delivery_report": DUPLICATE_DELIVERIES,
+    "currency_totals": CURRENCY_TOTALS,
+    "merchant_daily_volume": MERCHANT_DAILY_VOLUME,
+}

@@ -63,19 +63,13 @@ def decode_timestamp(text: Column, zone: Column) -> Column:
 
     Text ending in ``Z`` is a UTC instant and is shown as wall clock of the
     server's zone (``zone``, an IANA name, so historical offsets apply).
-    Other text is already wall clock and passes unshifted.  The zero date
-    becomes NULL and fractions of a second are dropped.
+    Other text is already wall clock and passes unshifted.  Fractions of a
+    second are dropped by keeping the first 19 characters
+    (``yyyy-MM-ddTHH:mm:ss``); the zero date is not a valid date-time and
+    becomes NULL, as does any text that is not a date-time.
     """
-    t = F.trim(text)
-    whole_seconds = F.regexp_extract(t, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})", 0)
-    wall = try_cast(F.regexp_replace(whole_seconds, "T", " "), "timestamp_ntz")
-    # Text without a time part (a bare date) is cast as written.
-    wall = F.when(whole_seconds == "", try_cast(F.regexp_replace(t, "Z$", ""), "timestamp_ntz")).otherwise(wall)
-    return (
-        F.when(text.isNull() | t.rlike(ZERO_DATE), F.lit(None).cast(T.TimestampNTZType()))
-        .when(t.endswith("Z"), F.convert_timezone(F.lit("UTC"), zone, wall))
-        .otherwise(wall)
-    )
+    wall = try_cast(F.substring(text, 1, 19), "timestamp_ntz")
+    return F.when(text.endswith("Z"), F.convert_timezone(F.lit("UTC"), zone, wall)).otherwise(wall)
 
 
 def epoch_millis_to_instant(ms: Column) -> Column:

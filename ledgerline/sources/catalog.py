@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources.files import modification_time
 from ledgerline.tables import TableSpec, load_specs
 
 # The registry of source databases is broadcast to every task; it lists the
@@ -20,6 +21,9 @@ from ledgerline.tables import TableSpec, load_specs
 # still counted before being broadcast.
 MAX_BROADCAST_SOURCES = 100_000
 
+_SPEC_CACHE: dict = {}
+_SMALL_CACHE: dict = {}
+
 
 class Catalog:
     """Reads the tables of one dataset folder."""
@@ -36,7 +40,12 @@ class Catalog:
 
     @cached_property
     def specs(self) -> dict[str, TableSpec]:
-        return load_specs(self.read("column_specs"))
+        # Declared schemas change rarely; reuse them while the file is unchanged.
+        path = self.path("column_specs")
+        stamp = (path, modification_time(self.spark, path))
+        if stamp not in _SPEC_CACHE:
+            _SPEC_CACHE[stamp] = load_specs(self.read("column_specs"))
+        return _SPEC_CACHE[stamp]
 
     def spec(self, table: str) -> TableSpec:
         return self.specs[table]
@@ -55,7 +64,11 @@ class Catalog:
             F.col("db_name"),
             F.col("server_time_zone"),
         )
-        return broadcast_checked(df, MAX_BROADCAST_SOURCES)
+        path = self.path("source_databases")
+        stamp = (path, modification_time(self.spark, path))
+        if stamp not in _SMALL_CACHE:
+            _SMALL_CACHE[stamp] = df.limit(MAX_BROADCAST_SOURCES + 1).count() <= MAX_BROADCAST_SOURCES
+        return F.broadcast(df) if _SMALL_CACHE[stamp] else df
 
 
 def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:

@@ -21,6 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Latest modification time (ms) of ``path`` or, for a folder, of its direct children."""
+    fs, p = _fs(spark, path)
+    st = fs.getFileStatus(p)
+    if st.isFile():
+        return int(st.getModificationTime())
+    return max([int(st.getModificationTime())] + [int(c.getModificationTime()) for c in fs.listStatus(p)])
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())

@@ -14,6 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sinks.paths import shared_root
+
+
+def stable_slices(ranged: DataFrame) -> DataFrame:
+    """Tag each row with its range partition and checkpoint the result.
+
+    Range bounds come from sampling the input, and the input's order after a
+    shuffle is not fixed, so recomputing the partitioning could put a row in
+    another slice.  Both branches of the operators below must agree on the
+    slices, so they are computed once and checkpointed to the shared
+    checkpoint folder (which also survives the loss of executors).
+    """
+    shared_root(ranged.sparkSession)
+    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
 
 def next_in_order(
     df: DataFrame,
@@ -30,7 +45,7 @@ def next_in_order(
     keys, order, values = list(keys), list(order), list(values)
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = stable_slices(df.repartitionByRange(n, *keys, *order))
     w = Window.partitionBy(*keys, "_slice").orderBy(*order)
     local = sliced.select(
         "*",
@@ -62,7 +77,7 @@ def max_before(df: DataFrame, order: Sequence[str], value: str, out: str, num_sl
     order = list(order)
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = stable_slices(df.repartitionByRange(n, *order))
     local = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sliced = sliced.withColumn("_local", F.max(value).over(local))
     per_slice = sliced.groupBy("_slice").agg(F.max(value).alias("_slice_max"))

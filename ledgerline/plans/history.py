@@ -22,7 +22,7 @@ from ledgerline.plans.common import catalog, valid_changes
 from ledgerline.operators.merge import base_rows
 from ledgerline.plans.replication import change_rows, replicated_rows, replicated_table
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sinks.paths import run_dir
+from ledgerline.sinks.paths import run_dir, shared_root
 
 UTC = dt.timezone.utc
 
@@ -189,6 +189,7 @@ def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
             "commit_ms",
         )
     )
+    shared_root(spark)
     moves = moves.checkpoint()
     first_out = moves.groupBy("dbId", "old_key").agg(F.min("pos").alias("_first_out"))
     starts = first_out.join(

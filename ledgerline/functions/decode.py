@@ -72,6 +72,15 @@ def decode_timestamp(text: Column, zone: Column) -> Column:
     return F.when(text.endswith("Z"), F.convert_timezone(F.lit("UTC"), zone, wall)).otherwise(wall)
 
 
+def wall_clock_seconds(ts_ntz: Column) -> Column:
+    """Seconds of a zone-less wall-clock value since 1970-01-01 00:00:00 (no zone applied).
+
+    Differences of these values are wall-clock differences whatever the
+    session time zone.
+    """
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
+
+
 def epoch_millis_to_instant(ms: Column) -> Column:
     """Epoch milliseconds to a timestamp (an instant; independent of session zone)."""
     return F.timestamp_millis(ms)

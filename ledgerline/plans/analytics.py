@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.decode import wall_clock_seconds
 from ledgerline.functions.text import (
     digit_runs,
     mask_all_but_last_four_digits,
@@ -123,7 +124,7 @@ def possible_double_charges(spark: SparkSession, data_dir: str, window_seconds:
         "merchantID",
         "amount",
         normalize_phone(F.col("mobileNo")).alias("phone"),
-        F.unix_seconds(F.to_timestamp("createdDate")).alias("secs"),
+        wall_clock_seconds(F.col("createdDate")).alias("secs"),
     ).where(
         F.col("merchantID").isNotNull()
         & F.col("amount").isNotNull()
@@ -157,7 +158,7 @@ def possible_double_charges(spark: SparkSession, data_dir: str, window_seconds:
         F.col("a_merchantID").alias("merchantID"),
         F.col("a_amount").alias("amount"),
         apart.cast("bigint").alias("seconds_apart"),
-    ).dropDuplicates(["dbId", "first_id", "second_id"])
+    )
 
 
 def approx_distinct_customers_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,12 +166,10 @@ def approx_distinct_customers_per_merchant(spark: SparkSession, data_dir: str) -
     t = _t(catalog(spark, data_dir), "transaction").where(
         F.col("merchantID").isNotNull() & F.col("mobileNo").isNotNull()
     )
-    counts = t.groupBy("merchantID").agg(F.count(F.lit(1)).alias("transactions"))
     phones = t.select("merchantID", normalize_phone(F.col("mobileNo")).alias("phone"))
-    est = approx_distinct_exact_when_small(phones, ["merchantID"], "phone", out="approx_customers")
-    return counts.join(est, on="merchantID", how="left").select(
-        "merchantID", "transactions", F.coalesce("approx_customers", F.lit(0.0)).alias("approx_customers")
-    )
+    return approx_distinct_exact_when_small(
+        phones, ["merchantID"], "phone", out="approx_customers", row_count="transactions"
+    ).select("merchantID", "transactions", F.coalesce("approx_customers", F.lit(0.0)).alias("approx_customers"))
 
 
 # ---------------------------------------------------------------------------
@@ -329,7 +328,7 @@ def expired_chargeback_approvals(
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
     status = normalize_code(F.col("status"))
     late = c.where(status.isin(*open_statuses) & F.col("approvalExpiry").isNotNull() & (F.col("approvalExpiry") < as_of_ts))
-    overdue_secs = F.unix_seconds(F.to_timestamp(as_of_ts)) - F.unix_seconds(F.to_timestamp("approvalExpiry"))
+    overdue_secs = wall_clock_seconds(as_of_ts) - wall_clock_seconds(F.col("approvalExpiry"))
     return late.select(
         "chargebackId",
         "dbId",

@@ -14,6 +14,7 @@ from ledgerline.operators.changes import (
     table_records,
     with_position,
 )
+from ledgerline.sinks.paths import shared_root
 from ledgerline.sources.catalog import Catalog, broadcast_checked
 from ledgerline.tables import FEED_OF_TABLE, TABLE_NAMES
 
@@ -65,20 +66,38 @@ def approx_distinct_exact_when_small(
     groups: Sequence[str],
     value: str,
     *,
-    rsd: float = 0.01,
+    lg_k: int = 14,
     exact_below: int = 1000,
     out: str = "approx",
+    row_count: str | None = None,
 ) -> DataFrame:
     """Distinct count per group: HyperLogLog estimate, exact where the estimate is small.
 
-    The sketch alone can be off by one for small groups (two values sharing
-    a register); groups whose estimate is below ``exact_below`` are counted
-    exactly instead.  Those groups hold few values by construction, so their
-    exact count is cheap; the list of such groups is size-checked before it
-    is broadcast.  Values that are NULL are not counted.
+    With ``row_count``, the group's number of rows is returned in that column too.
+
+    The estimate is a DataSketches HLL sketch (``2**lg_k`` registers,
+    relative standard error about 1.04 / 2**(lg_k/2), 0.8% at the default),
+    merged across tasks before the shuffle; small groups keep a sparse
+    sketch.  A sketch can still be off by one for small groups, so groups
+    whose estimate is below ``exact_below`` are counted exactly: they hold
+    few values by construction, so the exact count is cheap, and the list of
+    such groups is size-checked before it is broadcast.  NULL values are not
+    counted.
     """
     groups = list(groups)
-    estimates = df.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    spark = df.sparkSession
+    # The pairs feed two passes (estimates, exact count of small groups):
+    # materialise them once in the shared checkpoint folder.
+    shared_root(spark)
+    df = df.select(*groups, value).checkpoint(eager=True)
+    estimates = (
+        df.groupBy(*groups)
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("_est"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
+        .checkpoint(eager=True)
+    )
     small = broadcast_checked(estimates.where(F.col("_est") < exact_below).select(*groups), MAX_BROADCAST_GROUPS)
     exact = (
         df.join(small, on=groups, how="left_semi")
@@ -86,9 +105,9 @@ def approx_distinct_exact_when_small(
         .groupBy(*groups)
         .agg(F.count_distinct(value).alias("_exact"))
     )
-    return (
-        estimates.join(exact, on=groups, how="left")
-        .select(*groups, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out))
+    rows = [F.col("_rows").alias(row_count)] if row_count else []
+    return estimates.join(exact, on=groups, how="left").select(
+        *groups, *rows, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
     )
 
 

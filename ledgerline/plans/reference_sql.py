@@ -661,3 +661,52 @@ ORACLES.update(
         "live_merchant_totals": LIVE_MERCHANT_TOTALS,
     }
 )
+
+# ---------------------------------------------------------------------------
+# Single replication steps over the payment feed
+
+TABLE_SELECTED = """SELECT feed_partition, feed_offset, landed_at, op, ts_ms, source,
+       TRY_CAST(regexp_extract(source.file, '\\.(\\d+)$', 1) AS BIGINT) AS log_file, source.pos AS log_pos,
+       source."row" AS log_row, source.ts_ms AS commit_ms
+FROM payment_changes WHERE source."table" = 'transaction' AND source.db = 'payments_primary'"""
+
+SOURCE_TAGGED = f"""WITH {images_cte("transaction")}
+SELECT feed_partition, feed_offset, db_name, dbId, op, log_file, log_pos, log_row FROM transaction_recs"""
+
+FROM_START_POSITION = f"""WITH {images_cte("transaction")},
+starts AS (
+  SELECT dbId, log_file AS sf, log_pos AS sp, log_row AS sr FROM (
+    SELECT dbId, log_file, log_pos, log_row,
+           row_number() OVER (PARTITION BY dbId ORDER BY log_file, log_pos, log_row) AS rn
+    FROM transaction_valid WHERE commit_ms >= {LATE_START_MS}) x WHERE rn = 1)
+SELECT feed_partition, feed_offset, v.dbId, op, log_file, log_pos, log_row, commit_ms
+FROM transaction_valid v JOIN starts s ON s.dbId = v.dbId
+WHERE log_file > sf OR (log_file = sf AND (log_pos > sp OR (log_pos = sp AND log_row >= sr)))"""
+
+TYPED_IMAGES = f"""WITH {changes_cte("transaction")}
+SELECT {", ".join(_q(c) for c, _ in DECLARED_COLUMNS["transaction"])}, dbId, log_file, log_pos, log_row, image_sub,
+       kind, op, commit_ms
+FROM transaction_dimg"""
+
+PROJECTED_AFTER_IMAGES = f"""WITH {changes_cte("transaction")}
+SELECT {", ".join(_q(c) for c, _ in DECLARED_COLUMNS["transaction"])}, dbId FROM transaction_dimg WHERE image_sub = 1"""
+
+KEYS_IN_SEVERAL_SOURCES = f"""WITH m AS ({REPLICATED_TRANSACTION})
+SELECT transactionID, dbId, {", ".join(_q(c) for c, _ in DECLARED_COLUMNS["transaction"][1:])}
+FROM m WHERE transactionID IN (SELECT transactionID FROM m GROUP BY 1 HAVING count(DISTINCT dbId) > 1)"""
+
+ORACLES.update(
+    {
+        "table_select": TABLE_SELECTED,
+        "source_tag": SOURCE_TAGGED,
+        "start_offset": FROM_START_POSITION,
+        "typed_schema": TYPED_IMAGES,
+        "project_columns": PROJECTED_AFTER_IMAGES,
+        "upsert_merge": REPLICATED_TRANSACTION,
+        "multi_source_merge": KEYS_IN_SEVERAL_SOURCES,
+        "stream_apply": REPLICATED_TRANSACTION,
+        "multi_table": REPLICATED_ROW_COUNTS,
+        "resume": REPLICATED_TRANSACTION,
+        "exactly_once": REPLICATED_TRANSACTION,
+    }
+)

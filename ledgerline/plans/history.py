@@ -167,7 +167,7 @@ def daily_live_row_counts(
 # Keys
 
 
-def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_lineage(spark: SparkSession, data_dir: str, table: str = "transaction") -> DataFrame:
     """Map each old payment key to the key its row finally lives under.
 
     Follows key-changing updates hop by hop.  Each round is one join of the
@@ -176,10 +176,10 @@ def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpointed so lineage stays short.
     """
     cat = catalog(spark, data_dir)
-    spec = cat.spec("transaction")
+    spec = cat.spec(table)
     k = spec.key
     moves = (
-        valid_changes(cat, "transaction")
+        valid_changes(cat, table)
         .where((F.col("op") == "u") & (F.col("before")[k] != F.col("after")[k]))
         .select(
             "dbId",

@@ -710,3 +710,86 @@ ORACLES.update(
         "exactly_once": REPLICATED_TRANSACTION,
     }
 )
+
+# ---------------------------------------------------------------------------
+# Column churn, key moves, reconciliation and windowed rates
+
+COLUMN_CHANGE_FREQUENCY = f"""WITH {_all_changes_ctes()},
+counts AS (
+{(chr(10) + 'UNION ALL' + chr(10)).join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS updates, "
+    f"count(*) FILTER (WHERE before.{_q(c)} IS DISTINCT FROM after.{_q(c)}) AS changed "
+    f"FROM {t}_chg WHERE op = 'u'"
+    for t, cols in DECLARED_COLUMNS.items() for c, _ in cols[1:])})
+SELECT table_name, column_name, updates, changed,
+       CASE WHEN updates > 0 THEN changed / updates END AS changed_share
+FROM counts"""
+
+_POS = "(CAST(log_file AS HUGEINT) * 1000000000000000 + CAST(log_pos AS HUGEINT) * 1000 + log_row)"
+
+KEY_LINEAGE = f"""WITH RECURSIVE {changes_cte("transaction")},
+moves AS (
+  SELECT dbId, before.transactionID AS old_key, after.transactionID AS new_key, {_POS} AS pk, commit_ms
+  FROM transaction_chg WHERE op = 'u' AND before.transactionID <> after.transactionID),
+first_out AS (SELECT dbId, old_key, min(pk) AS out_pk FROM moves GROUP BY ALL),
+starts AS (
+  SELECT f.dbId, f.old_key AS first_key FROM first_out f
+  WHERE NOT EXISTS (SELECT 1 FROM moves m WHERE m.dbId = f.dbId AND m.new_key = f.old_key AND m.pk < f.out_pk)),
+walk AS (
+  SELECT dbId, first_key, first_key AS cur_key, CAST(NULL AS HUGEINT) AS cur_pk, [first_key] AS visited,
+         0 AS hops, CAST(NULL AS BIGINT) AS last_ms
+  FROM starts
+  UNION ALL
+  SELECT w.dbId, w.first_key, nx.new_key, nx.pk, list_append(w.visited, nx.new_key), w.hops + 1, nx.commit_ms
+  FROM walk w, LATERAL (
+    SELECT new_key, pk, commit_ms FROM moves m
+    WHERE m.dbId = w.dbId AND m.old_key = w.cur_key AND (w.cur_pk IS NULL OR m.pk > w.cur_pk)
+    ORDER BY pk LIMIT 1) nx
+  WHERE NOT list_contains(w.visited, nx.new_key))
+SELECT dbId, first_key, arg_max(cur_key, hops) AS final_key, max(hops) AS hops,
+       epoch_ms(arg_max(last_ms, hops)) AS last_moved
+FROM walk GROUP BY dbId, first_key"""
+
+RECONCILE_TARGET_WITH_LOG = f"""WITH {changes_cte("transaction")},
+{_FIRST_IMAGES}
+SELECT f.transactionID, f.dbId,
+       CASE WHEN w.transactionID IS NULL THEN 'missing'
+            WHEN len(d.cols) = 0 THEN 'match' ELSE 'mismatch' END AS state,
+       CASE WHEN w.transactionID IS NOT NULL AND len(d.cols) > 0 THEN d.cols ELSE CAST([] AS VARCHAR[]) END
+         AS mismatched_columns
+FROM firsts f
+LEFT JOIN wh_transaction w ON w.transactionID = f.transactionID AND w.dbId = f.dbId
+CROSS JOIN LATERAL (SELECT list_filter([{", ".join(
+    f"CASE WHEN f.{_q(c)} IS DISTINCT FROM w.{_q(c)} THEN '{c}' END" for c, _ in DECLARED_COLUMNS["transaction"][1:])}],
+    lambda x: x IS NOT NULL) AS cols) d
+WHERE f.image_sub = 0"""
+
+CHANGE_RATE_WINDOWS = f"""WITH {",".join(images_cte(t) for t in DECLARED_COLUMNS)},
+stream AS (
+  SELECT DISTINCT ON (feed_name, feed_partition, feed_offset) * FROM (
+{_envelope('feed_partition, feed_offset, landed_at, source.ts_ms AS ms, source."table" AS table_name, source.db AS db_name, source.file AS f, source.pos AS p, source."row" AS r')}) x),
+marked AS (
+  SELECT *, max(ms) OVER (ORDER BY landed_at, feed_partition, feed_offset, feed_name
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM stream),
+valid AS (
+{(chr(10) + 'UNION ALL' + chr(10)).join(
+    f"SELECT DISTINCT '{t}' AS feed_name, feed_partition, feed_offset, dbId FROM {t}_valid" for t in DECLARED_COLUMNS)}),
+firsts AS (
+  SELECT * FROM (
+    SELECT m.*, v.dbId, row_number() OVER (PARTITION BY m.table_name, v.dbId, m.f, m.p, m.r
+                                           ORDER BY m.landed_at, m.feed_partition, m.feed_offset, m.feed_name) AS rn
+    FROM marked m JOIN valid v USING (feed_name, feed_partition, feed_offset)) x
+  WHERE rn = 1 AND (max_before IS NULL OR max_before - ms <= 259200000))
+SELECT table_name, dbId, epoch_ms(ms - ms % 600000) AS window_start, epoch_ms(ms - ms % 600000 + 600000) AS window_end,
+       count(*) AS changes
+FROM firsts GROUP BY ALL"""
+
+ORACLES.update(
+    {
+        "column_change_frequency": COLUMN_CHANGE_FREQUENCY,
+        "key_lineage": KEY_LINEAGE,
+        "reconcile_target_with_log": RECONCILE_TARGET_WITH_LOG,
+        "change_rate_windows": CHANGE_RATE_WINDOWS,
+    }
+)

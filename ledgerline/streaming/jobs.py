@@ -8,6 +8,7 @@ on the same folder, a job carries on from its checkpoint.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,38 +80,47 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicate_table(spark, data_dir, "api_logs", extra=LATENCY_FIELD)
 
 
-def replicate_all_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run the four table replications at once, one query and checkpoint each.
+def run_concurrently(reps: dict[str, TableReplication], feed_paths: dict[str, str]) -> dict[str, str]:
+    """Start one streaming query per table at once and wait for each on its own.
 
-    The queries run concurrently in one application; each is awaited on its
-    own, so a failing table neither stops nor holds up the others.  Returns
-    rows per table and source database of the tables that completed;
-    failures are reported in the ``failed`` column as the error class name.
+    Returns the tables whose query failed, with the error class name; a
+    failure neither stops nor holds up the other queries.
     """
-    cat = catalog(spark, data_dir)
-    root = root or run_dir(spark, "replicate_all")
-    reps, queries = {}, {}
-    for table in TABLE_NAMES:
-        rep = replication_for(cat, table, f"{root}/{table}")
-        reps[table] = rep
-        queries[table] = rep.start(cat.path(rep.spec.feed), query_name=f"replicate_{table}_{root[-8:]}")
+    queries = {}
     failed: dict[str, str] = {}
+    for table, rep in reps.items():
+        try:
+            queries[table] = rep.start(feed_paths[table], query_name=f"replicate_{table}_{uuid.uuid4().hex[:8]}")
+        except Exception as exc:
+            failed[table] = type(exc).__name__
     for table, q in queries.items():
         try:
             q.awaitTermination()
         except Exception as exc:
             failed[table] = type(exc).__name__
-    frames = []
-    for table, rep in reps.items():
-        if table in failed:
-            continue
-        frames.append(
-            rep.table().groupBy("dbId").agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(table).alias("table_name"), "dbId", "row_count"
-            )
-        )
     for table, error in sorted(failed.items()):
         log.warning("replication of %s failed (%s); the other tables completed", table, error)
+    return failed
+
+
+def replicate_all_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the four table replications at once, one query and checkpoint each.
+
+    The queries run concurrently in one application; each is awaited on its
+    own, so a failing table neither stops nor holds up the others.  Returns
+    rows per table and source database of the tables that completed.
+    """
+    cat = catalog(spark, data_dir)
+    root = root or run_dir(spark, "replicate_all")
+    reps = {table: replication_for(cat, table, f"{root}/{table}") for table in TABLE_NAMES}
+    failed = run_concurrently(reps, {t: cat.path(r.spec.feed) for t, r in reps.items()})
+    frames = [
+        rep.table().groupBy("dbId").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(table).alias("table_name"), "dbId", "row_count"
+        )
+        for table, rep in reps.items()
+        if table not in failed
+    ]
     if not frames:
         return spark.createDataFrame([], "table_name string, dbId int, row_count bigint")
     out = frames[0]

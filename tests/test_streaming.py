@@ -100,3 +100,23 @@ def test_any_batching_gives_the_one_shot_result(spark, tmp_path_factory, ops, cu
             rep.process(spark.createDataFrame(recs[start:end], FEED_SCHEMA), batch_id)
             start = end
         assert table_rows(rep.table()) == table_rows(replicated_table(cat, "chargeback", deletes=deletes))
+
+
+def test_one_failing_table_does_not_stop_the_others(spark, tmp_path):
+    from ledgerline.streaming.jobs import run_concurrently
+
+    f = FeedBuilder().add("c", None, img(1, "a")).add("u", img(1, "a"), img(1, "b"))
+    data = write_dataset(spark, str(tmp_path / "data"), f)
+    cat = Catalog(spark, data)
+    good = replication_for(cat, "chargeback", str(tmp_path / "good"))
+    bad = replication_for(cat, "chargeback", str(tmp_path / "bad"))
+
+    def refuse(old, new, batch_id):
+        # Stands in for a target that rejects the batch.
+        raise RuntimeError("target rejected the batch")
+
+    bad.hooks.append(refuse)
+    path = cat.path("chargeback_changes")
+    failed = run_concurrently({"bad": bad, "good": good}, {"bad": path, "good": path})
+    assert set(failed) == {"bad"}
+    assert table_rows(good.table()) == [(1, 2, "b")]

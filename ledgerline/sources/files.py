@@ -48,6 +48,22 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str, dirs: bool = False) -> list[str]:
+    """Names of the files (or, with ``dirs``, folders) directly under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if bool(st.isDirectory()) == dirs]
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomically rename a file this job wrote; fails if ``dst`` exists."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    if not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file (fails if it exists)."""
     fs, p = _fs(spark, path)

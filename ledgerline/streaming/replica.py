@@ -1,56 +1,140 @@
-"""A Parquet replica of a warehouse table, versioned by micro-batch.
+"""A Parquet replica of a warehouse table, bucketed by key and versioned by micro-batch.
 
 Plain Parquet has no ``MERGE INTO``, and a job must never overwrite the
-folder it reads.  Each merge therefore writes a complete new version into its
-own folder ``v=<batch id>-<attempt>``; Spark's committer writes ``_SUCCESS``
-when the write job commits, and readers take the complete version with the
-highest batch id.  A failed write leaves an incomplete folder that no reader
-picks, so a batch is committed as one unit or not at all; a batch run again
-after a crash writes a fresh attempt folder with the same content.
-
-Rows keep the hidden merge metadata (see :mod:`ledgerline.operators.merge`),
-so deleted keys persist as tombstones and merges stay idempotent.
+folder it reads.  Rows are therefore spread over a fixed number of buckets by
+a hash of the key, and each micro-batch writes new versions of only the
+buckets it touches into a folder of its own (``v=<batch id>-<attempt>``,
+partitioned by ``_bucket``).  A manifest per batch maps every bucket to the
+folder holding its current version; it is written after the data, under a
+temporary name, and renamed into place, which commits the batch as one unit.
+Readers take the manifest with the highest batch id.  A failed batch leaves
+data no manifest points to; a batch run again after a crash writes a new
+attempt with the same content.
+
+The cost of a batch is proportional to the buckets it touches, not to the
+table.  Rows keep the hidden merge metadata (see
+:mod:`ledgerline.operators.merge`), so deleted keys persist as tombstones and
+merges stay idempotent.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerline.sources.files import exists, list_files, read_text, rename, write_text
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class BucketedReplica:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    # -- manifests --------------------------------------------------------
+
+    @property
+    def _manifests(self) -> str:
+        return f"{self.path}/_manifests"
+
+    def latest(self, below: int | None = None) -> dict | None:
+        """Newest committed manifest, optionally among batch ids below ``below``."""
+        best = None
+        for name in list_files(self.spark, self._manifests):
+            if not name.endswith(".json") or name.startswith("."):
+                continue
+            batch = name.split("-", 1)[0]
+            if not batch.isdigit() or (below is not None and int(batch) >= below):
+                continue
+            if best is None or int(batch) > best[0]:
+                best = (int(batch), name)
+        if best is None:
+            return None
+        return json.loads(read_text(self.spark, f"{self._manifests}/{best[1]}"))
 
-from pyspark.sql import DataFrame, SparkSession
+    # -- reading ----------------------------------------------------------
 
-from ledgerline.sources.files import exists, list_subdirs
+    def read(self, manifest: dict | None = None, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """Rows of the given manifest (default: the newest), optionally of some buckets only."""
+        manifest = manifest if manifest is not None else self.latest()
+        if manifest is None:
+            return None
+        wanted = None if buckets is None else {int(b) for b in buckets}
+        paths = [
+            f"{self.path}/{folder}/{BUCKET}={b}"
+            for b, folder in manifest["buckets"].items()
+            if wanted is None or int(b) in wanted
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], StructType.fromJson(json.loads(manifest["schema"])))
+        return self.spark.read.parquet(*paths)
 
-SUCCESS = "_SUCCESS"
+    # -- writing ----------------------------------------------------------
+
+    def commit(self, rows: DataFrame, batch_id: int, previous: dict | None) -> dict:
+        """Write ``rows`` (all rows of the buckets they cover) as the batch's version and commit it."""
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        folder = f"v={attempt}"
+        tagged = rows.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+        tagged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+        written = [
+            name.split("=", 1)[1]
+            for name in list_files(self.spark, f"{self.path}/{folder}", dirs=True)
+            if name.startswith(BUCKET + "=")
+        ]
+        buckets = dict(previous["buckets"]) if previous else {}
+        for b in written:
+            buckets[str(int(b))] = folder
+        manifest = {"batch": batch_id, "buckets": buckets, "schema": rows.schema.json()}
+        tmp = f"{self._manifests}/.{attempt}.json.tmp"
+        write_text(self.spark, tmp, json.dumps(manifest))
+        rename(self.spark, tmp, f"{self._manifests}/{attempt}.json")
+        return manifest
 
 
 class VersionedTable:
+    """A small table rewritten whole per batch (for example running totals).
+
+    Each batch writes ``v=<batch id>-<attempt>``; Spark's ``_SUCCESS`` marker
+    commits it and readers take the complete version with the highest id.
+    """
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[tuple[int, str]]:
-        out = []
-        for name in list_subdirs(self.spark, self.path):
+    def latest(self, below: int | None = None) -> tuple[int, str] | None:
+        found = []
+        for name in list_files(self.spark, self.path, dirs=True):
             if not name.startswith("v="):
                 continue
             batch = name[2:].split("-", 1)[0]
-            if batch.isdigit() and exists(self.spark, f"{self.path}/{name}/{SUCCESS}"):
-                out.append((int(batch), name))
-        return sorted(out)
-
-    def latest(self, below: int | None = None) -> tuple[int, str] | None:
-        """Newest complete version, optionally only among batch ids below ``below``."""
-        vs = [v for v in self._versions() if below is None or v[0] < below]
-        return vs[-1] if vs else None
+            if batch.isdigit() and (below is None or int(batch) < below) and exists(
+                self.spark, f"{self.path}/{name}/_SUCCESS"
+            ):
+                found.append((int(batch), name))
+        return max(found) if found else None
 
     def read(self, version: tuple[int, str] | None = None) -> DataFrame | None:
         v = version or self.latest()
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{v[1]}")
+        return None if v is None else self.spark.read.parquet(f"{self.path}/{v[1]}")
 
     def write(self, df: DataFrame, batch_id: int) -> str:
-        """Write a new complete version for ``batch_id``; returns its folder."""
         folder = f"{self.path}/v={batch_id}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
         return folder
+
+
+__all__ = ["BUCKET", "BucketedReplica", "VersionedTable", "bucket_of"]

@@ -40,7 +40,7 @@ from ledgerline.operators.merge import (
 from ledgerline.plans.replication import LANDING, from_start, start_positions
 from ledgerline.sources.catalog import Catalog
 from ledgerline.sources.files import exists, is_file, parent_and_name
-from ledgerline.streaming.replica import VersionedTable
+from ledgerline.streaming.replica import BucketedReplica, bucket_of
 from ledgerline.tables import TableSpec
 
 # Key sets of a micro-batch up to this many keys are broadcast to the merge;
@@ -64,9 +64,11 @@ class TableReplication:
     extra: Sequence[tuple[str, str]] = ()
     hooks: list[MergeHook] = field(default_factory=list)
 
+    buckets: int = 64
+
     @property
-    def replica(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/replica")
+    def replica(self) -> BucketedReplica:
+        return BucketedReplica(self.spark, f"{self.root}/replica", key_columns(self.spec), self.buckets)
 
     @property
     def checkpoint(self) -> str:
@@ -121,28 +123,31 @@ class TableReplication:
             recs.unpersist()
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge the batch's last images per key into the buckets they touch and commit."""
         keys = key_columns(self.spec)
-        previous = self.replica.latest(below=batch_id)
+        replica = self.replica
+        previous = replica.latest(below=batch_id)
         if previous is not None:
-            base = self.replica.read(previous)
+            # Bucket numbers are bounded by the replica's bucket count.
+            touched_buckets = [
+                r[0] for r in changes.select(bucket_of(keys, replica.buckets)).distinct().collect()
+            ]
+            base = replica.read(previous, touched_buckets)
         elif self.preload is not None:
             base = base_rows(self.preload, self.spec, self.extra)
         else:
             base = None
         if base is None:
-            merged = changes
-            old = None
-            new_touched = changes
+            old, new_touched, merged = None, changes, changes
         else:
             touched = changes.select(*keys)
-            n = touched.limit(MAX_BROADCAST_KEYS + 1).count()
-            if n <= MAX_BROADCAST_KEYS:
+            if touched.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
                 touched = F.broadcast(touched)
             untouched = base.join(touched, on=keys, how="left_anti")
             old = base.join(touched, on=keys, how="left_semi")
             new_touched = latest_per_key(old.unionByName(changes), keys)
             merged = untouched.unionByName(new_touched)
-        self.replica.write(merged, batch_id)
+        replica.commit(merged, batch_id, previous)
         for hook in self.hooks:
             hook(old, new_touched, batch_id)
 

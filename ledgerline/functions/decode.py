@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # An ISO date-time as the feeds write it: date, 'T' (or a space), time to the
 # second, an optional fraction and an optional 'Z' marking a UTC instant.

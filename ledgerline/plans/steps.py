@@ -16,7 +16,7 @@ from ledgerline.operators.changes import applicable_records, row_images, table_r
 from ledgerline.operators.merge import key_columns
 from ledgerline.plans.common import catalog, valid_changes
 from ledgerline.plans.history import epoch_ms
-from ledgerline.plans.replication import LANDING, from_start, replicated_table, start_positions
+from ledgerline.plans.replication import from_start, replicated_table, start_positions
 from ledgerline.sinks.paths import run_dir
 from ledgerline.sources.files import is_file, parent_and_name
 
@@ -156,7 +156,6 @@ def multi_source_merge(spark: SparkSession, data_dir: str, table: str = "transac
 
 
 __all__ = [
-    "LANDING",
     "cdc_source",
     "changelog_rows",
     "multi_source_merge",

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from ledgerline.operators.ordered import max_before, next_in_order
 
 

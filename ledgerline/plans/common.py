@@ -28,6 +28,11 @@ def catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog(spark, data_dir)
 
 
+def declared_tables(cat: Catalog) -> list[str]:
+    """The replicated tables whose schema ``column_specs`` declares, in report order."""
+    return [t for t in TABLE_NAMES if t in cat.specs]
+
+
 def valid_changes(cat: Catalog, table: str, where: Column | None = None) -> DataFrame:
     """Distinct valid changes of ``table`` from registered databases.
 

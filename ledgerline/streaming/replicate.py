@@ -86,6 +86,21 @@ class TableReplication:
             start_positions(recs, self.start_ms).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def record_schema_changes(self) -> None:
+        """Record the undeclared fields this job accepts as new columns (once per job folder)."""
+        if not self.extra:
+            return
+        path = f"{self.root}/schema_changes"
+        if exists(self.spark, f"{path}/_SUCCESS"):
+            return
+        rows = [(self.spec.name, name, type_name, "added") for name, type_name in self.extra]
+        self.spark.createDataFrame(rows, "table_name string, field_name string, field_type string, change string").write.mode(
+            "errorifexists"
+        ).parquet(path)
+
+    def schema_changes(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/schema_changes")
+
     # -- one micro-batch ------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int, starts: DataFrame | None = None) -> None:
@@ -164,6 +179,7 @@ class TableReplication:
         spark = self.spark
         landed = spark.read.parquet(feed_path)
         starts = self.resolve_start(landed)
+        self.record_schema_changes()
         reader = spark.readStream.schema(landed.schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

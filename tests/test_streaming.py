@@ -120,3 +120,13 @@ def test_one_failing_table_does_not_stop_the_others(spark, tmp_path):
     failed = run_concurrently({"bad": bad, "good": good}, {"bad": path, "good": path})
     assert set(failed) == {"bad"}
     assert table_rows(good.table()) == [(1, 2, "b")]
+
+
+def test_accepted_fields_are_reported(spark, tmp_path):
+    f = FeedBuilder().add("c", None, img(1, "a"))
+    data = write_dataset(spark, str(tmp_path / "data"), f)
+    cat = Catalog(spark, data)
+    rep = replication_for(cat, "chargeback", str(tmp_path / "job"), extra=[("note", "string")])
+    rep.start(cat.path("chargeback_changes")).awaitTermination()
+    assert [tuple(r) for r in rep.schema_changes().collect()] == [("chargeback", "note", "string", "added")]
+    assert rep.table().columns[-1] == "note"

@@ -159,18 +159,17 @@ def late_start_replication(
     return rep.table()
 
 
-def live_merchant_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Running payment counts and amounts per merchant, kept current from the change stream.
-
-    Starts from the totals of the warehouse table.  After every batch the
-    contribution of each touched row is taken back and its new contribution
-    added (deletes take effect), so totals always equal those of the current
-    table, whatever the landing order, replays or batch boundaries.  Totals
-    are versioned per batch like the replica.
+def merchant_totals_job(cat: Catalog, root: str, table: str = "transaction") -> tuple[TableReplication, VersionedTable]:
+    """A replication with deletes applied whose batches also keep per-merchant totals current.
+
+    After every batch the contribution of each touched row is taken back and
+    its new contribution added, starting from the totals of the warehouse
+    table, so totals always equal those of the current table whatever the
+    landing order, replays or batch boundaries.  Totals are versioned per
+    batch like the replica.
     """
-    cat = catalog(spark, data_dir)
-    root = root or run_dir(spark, "live_merchant_totals")
-    rep = replication_for(cat, "transaction", f"{root}/replica_job", deletes=APPLY)
+    spark = cat.spark
+    rep = replication_for(cat, table, f"{root}/replica_job", deletes=APPLY)
     totals = VersionedTable(spark, f"{root}/totals")
 
     def contribution(rows: DataFrame, sign: int) -> DataFrame:
@@ -182,10 +181,7 @@ def live_merchant_totals(spark: SparkSession, data_dir: str, root: str | None =
 
     def on_merge(old: DataFrame | None, new_touched: DataFrame, batch_id: int) -> None:
         prev_v = totals.latest(below=batch_id)
-        if prev_v is not None:
-            prev = totals.read(prev_v)
-        else:
-            prev = contribution(visible_base(cat), 1)
+        prev = totals.read(prev_v) if prev_v is not None else contribution(visible_base(cat, table), 1)
         parts = [prev, contribution(new_touched, 1)]
         if old is not None:
             parts.append(contribution(old, -1))
@@ -199,16 +195,31 @@ def live_merchant_totals(spark: SparkSession, data_dir: str, root: str | None =
         totals.write(out, batch_id)
 
     rep.hooks.append(on_merge)
-    q = rep.start(cat.path(rep.spec.feed))
-    q.awaitTermination()
+    return rep, totals
+
+
+def current_totals(cat: Catalog, totals: VersionedTable, table: str = "transaction") -> DataFrame:
+    """Merchants with at least one live row, with their count and amount."""
     latest = totals.read()
     if latest is None:
-        latest = contribution(visible_base(cat), 1)
+        live = visible_base(cat, table).where(F.col("merchantID").isNotNull())
+        latest = live.groupBy("merchantID").agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(21,2)").alias("amount_sum"),
+        )
     return latest.where(F.col("transactions") > 0).select("merchantID", "transactions", "amount_sum")
 
 
-def visible_base(cat: Catalog) -> DataFrame:
+def live_merchant_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running payment counts and amounts per merchant, kept current from the change stream."""
+    cat = catalog(spark, data_dir)
+    rep, totals = merchant_totals_job(cat, root or run_dir(spark, "live_merchant_totals"))
+    rep.start(cat.path(rep.spec.feed)).awaitTermination()
+    return current_totals(cat, totals)
+
+
+def visible_base(cat: Catalog, table: str = "transaction") -> DataFrame:
+    """Rows of the warehouse table before any change, as replica rows."""
     from ledgerline.operators.merge import base_rows
 
-    spec = cat.spec("transaction")
-    return base_rows(cat.warehouse("transaction"), spec)
+    return base_rows(cat.warehouse(table), cat.spec(table))

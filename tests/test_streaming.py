@@ -130,3 +130,67 @@ def test_accepted_fields_are_reported(spark, tmp_path):
     rep.start(cat.path("chargeback_changes")).awaitTermination()
     assert [tuple(r) for r in rep.schema_changes().collect()] == [("chargeback", "note", "string", "added")]
     assert rep.table().columns[-1] == "note"
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ops=OPS, cuts=st.lists(st.integers(1, 13), max_size=3))
+def test_merchant_totals_do_not_depend_on_batching(spark, tmp_path_factory, ops, cuts):
+    """Totals kept from the stream equal totals of the table with deletes applied."""
+    import datetime as dt
+    import decimal
+
+    from ledgerline.streaming.jobs import current_totals, merchant_totals_job
+
+    def pay(key, status):
+        # Made-up payments: merchant and amount derived from key and status.
+        return (key, status, f"{key}{len(status or '')}.50", None, 700 + key % 2)
+
+    image = "struct<transactionID:bigint,status:string,amount:string,createdDate:string,merchantID:bigint>"
+    schema = FEED_SCHEMA.replace(
+        "struct<chargebackId:bigint,status:string,amount:string,createdDate:string>", image
+    )
+    f = FeedBuilder()
+    for op, k1, k2, status, delay in ops:
+        before = pay(k1, "x") if op in ("u", "d") else None
+        after = pay(k2 if op == "u" else k1, status) if op != "d" else None
+        f.add(op, before, after, land_delay_ms=delay * 3_600_000, table="transaction")
+    tmp = tmp_path_factory.mktemp("totals")
+    folder = str(tmp / "data")
+    os.makedirs(folder, exist_ok=True)
+    spark.createDataFrame(f.records, schema).write.parquet(f"{folder}/payment_changes.parquet")
+    spark.createDataFrame(
+        [(1, "old", decimal.Decimal("5.00"), dt.datetime(2025, 1, 1), 701, 2)],
+        "transactionID bigint, status string, amount decimal(11,2), createdDate timestamp_ntz, merchantID bigint, dbId int",
+    ).write.parquet(f"{folder}/wh_transaction.parquet")
+    from feeds import SOURCES
+
+    spark.createDataFrame(
+        SOURCES,
+        "dbId int, db_name string, server_id bigint, server_time_zone string, binlog_prefix string, active boolean, onboarded_at timestamp",
+    ).write.parquet(f"{folder}/source_databases.parquet")
+    spark.createDataFrame(
+        [
+            ("transaction", 1, "transactionID", "BIGINT", True, False),
+            ("transaction", 2, "status", "STRING", False, False),
+            ("transaction", 3, "amount", "DECIMAL(11,2)", False, False),
+            ("transaction", 4, "createdDate", "TIMESTAMP(0)", False, True),
+            ("transaction", 5, "merchantID", "BIGINT", False, False),
+        ],
+        "table_name string, ordinal int, column_name string, declared_type string, is_key boolean, is_instant boolean",
+    ).write.parquet(f"{folder}/column_specs.parquet")
+    cat = Catalog(spark, folder)
+    rep, totals = merchant_totals_job(cat, str(tmp / "job"))
+    recs = sorted(f.records, key=lambda r: r[2])
+    start = 0
+    for batch_id, end in enumerate([*sorted({c for c in cuts if c < len(recs)}), len(recs)]):
+        rep.process(spark.createDataFrame(recs[start:end], schema), batch_id)
+        start = end
+    got = sorted(tuple(r) for r in current_totals(cat, totals).collect())
+    table = replicated_table(cat, "transaction", deletes=APPLY).where("merchantID IS NOT NULL")
+    from pyspark.sql import functions as F
+
+    want = sorted(
+        (r.merchantID, r.n, (r.s or decimal.Decimal(0)).quantize(decimal.Decimal("0.01")))
+        for r in table.groupBy("merchantID").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")).collect()
+    )
+    assert got == want

@@ -214,6 +214,19 @@ def typed_image_columns(
     return cols
 
 
+def _needed_fields(changes: DataFrame, image_col: str, wanted: Sequence[str]) -> Column:
+    """The image restricted to the fields a job uses, NULL when the image is.
+
+    Naming the fields (instead of passing the whole struct along) lets the
+    Parquet reader skip undeclared fields of the images.
+    """
+    image_type = changes.schema[image_col].dataType
+    present = [w for w in wanted if _image_has(image_type, w)]
+    image = F.col(image_col)
+    kept = F.struct(*[image[w].alias(w) for w in present])
+    return F.when(image.isNotNull(), kept).alias("image")
+
+
 def row_images(
     changes: DataFrame,
     spec: TableSpec,
@@ -230,9 +243,10 @@ def row_images(
     op = F.col("op")
     before_kind = F.when(op == "u", F.lit(UPDATE_BEFORE)).when(op == "d", F.lit(DELETE))
     after_kind = F.when(op.isin("c", "r"), F.lit(INSERT)).when(op == "u", F.lit(UPDATE_AFTER))
+    wanted = [*spec.column_names, *[n for n, _ in extra]]
     slots = F.array(
-        F.struct(F.lit(0).alias("image_sub"), before_kind.alias("kind"), F.col("before").alias("image")),
-        F.struct(F.lit(1).alias("image_sub"), after_kind.alias("kind"), F.col("after").alias("image")),
+        F.struct(F.lit(0).alias("image_sub"), before_kind.alias("kind"), _needed_fields(changes, "before", wanted)),
+        F.struct(F.lit(1).alias("image_sub"), after_kind.alias("kind"), _needed_fields(changes, "after", wanted)),
     )
     base = [
         "dbId",

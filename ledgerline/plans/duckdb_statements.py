@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""DuckDB statements stating what some jobs return.
 
 Each statement reads the dataset's tables as views named like the tables
 (``payment_changes``, ``wh_transaction``, ``source_databases``, ...) and is

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference result."""
+"""Order-insensitive comparison of a Spark result with the result of a DuckDB statement."""
 
 from __future__ import annotations
 
@@ -61,4 +61,4 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
-    return f"spark {len(a)} rows, reference {len(b)} rows\nonly spark: {only_a}\nonly reference: {only_b}"
+    return f"spark {len(a)} rows, sql {len(b)} rows\nonly spark: {only_a}\nonly sql: {only_b}"

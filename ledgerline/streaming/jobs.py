@@ -8,6 +8,7 @@ on the same folder, a job carries on from its checkpoint.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -80,11 +81,15 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicate_table(spark, data_dir, "api_logs", extra=LATENCY_FIELD)
 
 
-def run_concurrently(reps: dict[str, TableReplication], feed_paths: dict[str, str]) -> dict[str, str]:
+def run_concurrently(
+    reps: dict[str, TableReplication], feed_paths: dict[str, str], timeout_seconds: float | None = None
+) -> dict[str, str]:
     """Start one streaming query per table at once and wait for each on its own.
 
     Returns the tables whose query failed, with the error class name; a
-    failure neither stops nor holds up the other queries.
+    failure neither stops nor holds up the other queries.  With
+    ``timeout_seconds``, queries still running at the deadline are stopped
+    and reported as ``Timeout``; their committed batches stay valid.
     """
     queries = {}
     failed: dict[str, str] = {}
@@ -93,9 +98,14 @@ def run_concurrently(reps: dict[str, TableReplication], feed_paths: dict[str, st
             queries[table] = rep.start(feed_paths[table], query_name=f"replicate_{table}_{uuid.uuid4().hex[:8]}")
         except Exception as exc:
             failed[table] = type(exc).__name__
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     for table, q in queries.items():
         try:
-            q.awaitTermination()
+            if deadline is None:
+                q.awaitTermination()
+            elif not q.awaitTermination(max(0.0, deadline - time.monotonic())):
+                q.stop()
+                failed[table] = "Timeout"
         except Exception as exc:
             failed[table] = type(exc).__name__
     for table, error in sorted(failed.items()):

@@ -313,7 +313,7 @@ HOT_KEYS_TOP = f"""WITH {_all_changes_ctes()},
 keyed AS (
 {chr(10).join(("UNION ALL " if i else "") + f"SELECT '{t}' AS table_name, dbId, CAST(CASE WHEN op = 'd' THEN before.{_key_of(t)} ELSE after.{_key_of(t)} END AS BIGINT) AS key_value FROM {t}_chg" for i, t in enumerate(DECLARED_COLUMNS))}),
 counts AS (SELECT table_name, dbId, key_value, count(*) AS changes FROM keyed GROUP BY ALL)
-SELECT table_name, dbId, rnk AS rank, key_value, changes FROM (
+SELECT table_name, dbId, CAST(rnk AS INTEGER) AS rank, key_value, changes FROM (
   SELECT *, row_number() OVER (PARTITION BY table_name, dbId ORDER BY changes DESC, key_value ASC) AS rnk FROM counts) x
 WHERE rnk <= 10"""
 
@@ -491,7 +491,7 @@ TOP_MERCHANTS_BY_MONTH = f"""WITH s AS (
   SELECT strftime(createdDate, '%Y-%m') AS month, merchantID, CAST(sum(amount) AS DECIMAL(21,2)) AS amount_sum,
          count(*) AS transactions
   FROM {T_SQL} t WHERE merchantID IS NOT NULL AND createdDate IS NOT NULL AND amount IS NOT NULL GROUP BY ALL)
-SELECT month, rnk AS rank, merchantID, amount_sum, transactions FROM (
+SELECT month, CAST(rnk AS INTEGER) AS rank, merchantID, amount_sum, transactions FROM (
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY amount_sum DESC, merchantID ASC) AS rnk FROM s) x
 WHERE rnk <= 5"""
 

@@ -146,6 +146,41 @@ def upsert(target_rows: DataFrame, change_rows: DataFrame, keys: Sequence[str])
     return latest_per_key(target_rows.unionByName(change_rows), keys)
 
 
+# Key sets up to this many keys are broadcast to the merge.
+MAX_BROADCAST_KEYS = 2_000_000
+# Targets smaller than this are merged with one shuffle of both sides.
+LARGE_TARGET_BYTES = 8 << 30
+
+
+def upsert_sized(
+    target_rows: DataFrame,
+    change_rows: DataFrame,
+    keys: Sequence[str],
+    target_bytes: int | None,
+    *,
+    large_target_bytes: int = LARGE_TARGET_BYTES,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Upsert choosing the plan from the sizes involved.
+
+    A small target is merged with one shuffle of both sides.  A large target
+    whose changes touch at most ``max_broadcast_keys`` keys keeps its
+    untouched rows out of the shuffle (broadcast anti-join); only touched
+    keys are merged.  The changes' last images are checkpointed once so the
+    key count and the merge read the same data.
+    """
+    if target_bytes is None or target_bytes < large_target_bytes:
+        return upsert(target_rows, change_rows, keys)
+    spark = change_rows.sparkSession
+    from ledgerline.sinks.paths import shared_root
+
+    shared_root(spark)
+    merged_changes = latest_per_key(change_rows, keys).checkpoint(eager=True)
+    if merged_changes.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+        return upsert_small_batch(target_rows, merged_changes, keys)
+    return upsert(target_rows, merged_changes, keys)
+
+
 def upsert_small_batch(target_rows: DataFrame, change_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert when the changes touch few keys and their key set may be broadcast.
 
@@ -157,7 +192,8 @@ def upsert_small_batch(target_rows: DataFrame, change_rows: DataFrame, keys: Seq
     touched = F.broadcast(merged_changes.select(*keys))
     untouched = target_rows.join(touched, on=list(keys), how="left_anti")
     old_touched = target_rows.join(touched, on=list(keys), how="left_semi")
-    return untouched.unionByName(latest_per_key(old_touched.unionByName(merged_changes), keys))
+    merged = untouched.unionByName(latest_per_key(old_touched.unionByName(merged_changes), keys))
+    return merged.select(*target_rows.columns)
 
 
 AFTER_KINDS = (INSERT, UPDATE_AFTER)

@@ -30,6 +30,12 @@ def modification_time(spark: SparkSession, path: str) -> int:
     return max([int(st.getModificationTime())] + [int(c.getModificationTime()) for c in fs.listStatus(p)])
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (from filesystem metadata; no data is read)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())

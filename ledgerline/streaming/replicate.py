@@ -161,7 +161,7 @@ class TableReplication:
             untouched = base.join(touched, on=keys, how="left_anti")
             old = base.join(touched, on=keys, how="left_semi")
             new_touched = latest_per_key(old.unionByName(changes), keys)
-            merged = untouched.unionByName(new_touched)
+            merged = untouched.unionByName(new_touched).select(*changes.columns)
         replica.commit(merged, batch_id, previous)
         for hook in self.hooks:
             hook(old, new_touched, batch_id)

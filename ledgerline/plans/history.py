@@ -207,32 +207,34 @@ def key_lineage(spark: SparkSession, data_dir: str, table: str = "transaction")
         F.array(F.col("old_key")).alias("visited"),
         F.lit(0).alias("hops"),
         F.lit(None).cast("bigint").alias("last_ms"),
-        F.lit(True).alias("open"),
     ).checkpoint()
-    while True:
-        open_ = frontier.where("open")
-        cand = open_.join(
+    finished = []
+    # Each round moves every open chain one hop; chains that cannot move are
+    # set aside, so a round only touches chains still moving.
+    while frontier.limit(1).count() > 0:
+        cand = frontier.join(
             moves.withColumnRenamed("old_key", "cur_key"), on=["dbId", "cur_key"], how="inner"
         ).where(F.col("cur_pos").isNull() | (F.col("pos") > F.col("cur_pos")))
         step = cand.groupBy("dbId", "first_key").agg(
             F.min_by(F.struct("new_key", "pos", "commit_ms"), F.col("pos")).alias("_mv")
         )
-        nxt = frontier.join(step, on=["dbId", "first_key"], how="left")
-        moved = F.col("_mv").isNotNull() & ~F.array_contains("visited", F.col("_mv.new_key"))
-        nxt = nxt.select(
+        nxt = frontier.join(step, on=["dbId", "first_key"], how="left").withColumn(
+            "_moved", F.col("_mv").isNotNull() & ~F.array_contains("visited", F.col("_mv.new_key"))
+        ).checkpoint()
+        finished.append(nxt.where(~F.col("_moved")).select(*frontier.columns))
+        frontier = nxt.where("_moved").select(
             "dbId",
             "first_key",
-            F.when(moved, F.col("_mv.new_key")).otherwise(F.col("cur_key")).alias("cur_key"),
-            F.when(moved, F.col("_mv.pos")).otherwise(F.col("cur_pos")).alias("cur_pos"),
-            F.when(moved, F.array_append("visited", F.col("_mv.new_key"))).otherwise(F.col("visited")).alias("visited"),
-            F.when(moved, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
-            F.when(moved, F.col("_mv.commit_ms")).otherwise(F.col("last_ms")).alias("last_ms"),
-            (F.col("open") & moved).alias("open"),
-        ).checkpoint()
-        frontier = nxt
-        if frontier.where("open").limit(1).count() == 0:
-            break
-    return frontier.select(
+            F.col("_mv.new_key").alias("cur_key"),
+            F.col("_mv.pos").alias("cur_pos"),
+            F.array_append("visited", F.col("_mv.new_key")).alias("visited"),
+            (F.col("hops") + 1).alias("hops"),
+            F.col("_mv.commit_ms").alias("last_ms"),
+        )
+    done = finished[0] if finished else frontier
+    for part in finished[1:]:
+        done = done.unionByName(part)
+    return done.select(
         "dbId",
         "first_key",
         F.col("cur_key").alias("final_key"),

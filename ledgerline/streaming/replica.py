@@ -36,6 +36,16 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def bucket_count_for(table_bytes: int | None, bucket_bytes: int = 256 << 20, minimum: int = 8, maximum: int = 65536) -> int:
+    """Buckets for a table of ``table_bytes`` so each holds about ``bucket_bytes``.
+
+    The count is fixed when the replica is created and kept in its manifests.
+    """
+    if not table_bytes:
+        return minimum
+    return max(minimum, min(maximum, -(-table_bytes // bucket_bytes)))
+
+
 class BucketedReplica:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
         self.spark = spark
@@ -97,7 +107,12 @@ class BucketedReplica:
         buckets = dict(previous["buckets"]) if previous else {}
         for b in written:
             buckets[str(int(b))] = folder
-        manifest = {"batch": batch_id, "buckets": buckets, "schema": rows.schema.json()}
+        manifest = {
+            "batch": batch_id,
+            "bucket_count": self.buckets,
+            "buckets": buckets,
+            "schema": rows.schema.json(),
+        }
         tmp = f"{self._manifests}/.{attempt}.json.tmp"
         write_text(self.spark, tmp, json.dumps(manifest))
         rename(self.spark, tmp, f"{self._manifests}/{attempt}.json")
@@ -137,4 +152,4 @@ class VersionedTable:
         return folder
 
 
-__all__ = ["BUCKET", "BucketedReplica", "VersionedTable", "bucket_of"]
+__all__ = ["BUCKET", "BucketedReplica", "VersionedTable", "bucket_count_for", "bucket_of"]

@@ -39,8 +39,8 @@ from ledgerline.operators.merge import (
 )
 from ledgerline.plans.replication import LANDING, from_start, start_positions
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.files import exists, is_file, parent_and_name
-from ledgerline.streaming.replica import BucketedReplica, bucket_of
+from ledgerline.sources.files import exists, is_file, parent_and_name, total_bytes
+from ledgerline.streaming.replica import BucketedReplica, bucket_count_for, bucket_of
 from ledgerline.tables import TableSpec
 
 # Key sets of a micro-batch up to this many keys are broadcast to the merge;
@@ -64,11 +64,20 @@ class TableReplication:
     extra: Sequence[tuple[str, str]] = ()
     hooks: list[MergeHook] = field(default_factory=list)
 
-    buckets: int = 64
+    buckets: int | None = None
+    preload_bytes: int | None = None
 
     @property
     def replica(self) -> BucketedReplica:
-        return BucketedReplica(self.spark, f"{self.root}/replica", key_columns(self.spec), self.buckets)
+        """The replica, with the bucket count it was created with (or will be)."""
+        path = f"{self.root}/replica"
+        probe = BucketedReplica(self.spark, path, key_columns(self.spec), 1)
+        manifest = probe.latest()
+        if manifest is not None:
+            count = int(manifest["bucket_count"])
+        else:
+            count = self.buckets or bucket_count_for(self.preload_bytes)
+        return BucketedReplica(self.spark, path, key_columns(self.spec), count)
 
     @property
     def checkpoint(self) -> str:
@@ -242,6 +251,7 @@ def replication_for(
         root=root,
         deletes=deletes,
         preload=cat.warehouse(table) if preload else None,
+        preload_bytes=total_bytes(cat.spark, cat.path(spec.warehouse)) if preload else None,
         start_ms=start_ms,
         extra=extra,
     )

@@ -18,7 +18,7 @@ from ledgerline.plans.common import catalog, valid_changes
 from ledgerline.plans.history import epoch_ms
 from ledgerline.plans.replication import from_start, replicated_table, start_positions
 from ledgerline.sinks.paths import run_dir
-from ledgerline.sources.files import is_file, parent_and_name
+from ledgerline.sources.streams import file_stream
 
 ENVELOPE = ["feed_partition", "feed_offset", "landed_at", "op", "ts_ms", "source"]
 
@@ -32,13 +32,7 @@ def cdc_source(spark: SparkSession, data_dir: str, table: str = "transaction") -
     """
     cat = catalog(spark, data_dir)
     path = cat.path(cat.spec(table).feed)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if is_file(spark, path):
-        folder, name = parent_and_name(spark, path)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(path)
+    stream = file_stream(spark, path)
     root = run_dir(spark, "cdc_source")
     q = (
         stream.select(*ENVELOPE)

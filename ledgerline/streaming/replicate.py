@@ -39,7 +39,8 @@ from ledgerline.operators.merge import (
 )
 from ledgerline.plans.replication import LANDING, from_start, start_positions
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.files import exists, is_file, parent_and_name, total_bytes
+from ledgerline.sources.files import exists, total_bytes
+from ledgerline.sources.streams import file_stream
 from ledgerline.streaming.replica import BucketedReplica, bucket_count_for, bucket_of
 from ledgerline.tables import TableSpec
 
@@ -186,18 +187,9 @@ class TableReplication:
         query_name: str | None = None,
     ) -> StreamingQuery:
         spark = self.spark
-        landed = spark.read.parquet(feed_path)
-        starts = self.resolve_start(landed)
+        starts = self.resolve_start(spark.read.parquet(feed_path)) if self.start_ms is not None else None
         self.record_schema_changes()
-        reader = spark.readStream.schema(landed.schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if is_file(spark, feed_path):
-            # A feed landed as one file: watch its folder for that file name.
-            folder, name = parent_and_name(spark, feed_path)
-            stream = reader.option("pathGlobFilter", name).parquet(folder)
-        else:
-            stream = reader.parquet(feed_path)
+        stream = file_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
 
         def run(batch: DataFrame, batch_id: int) -> None:
             self.process(batch, batch_id, starts)

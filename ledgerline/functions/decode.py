@@ -80,9 +80,6 @@ def wall_clock_seconds(ts_ntz: Column) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
 
 
-def epoch_millis_to_instant(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp (an instant; independent of session zone)."""
-    return F.timestamp_millis(ms)
 
 
 def utc_date_of_millis(ms: Column) -> Column:
@@ -94,7 +91,3 @@ def utc_hour_of_millis(ms: Column) -> Column:
     """Instant truncated to the UTC hour."""
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
 
-
-def instant_millis(ts: Column) -> Column:
-    """Timestamp (instant) to epoch milliseconds."""
-    return F.unix_millis(ts)

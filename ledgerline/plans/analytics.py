@@ -429,19 +429,6 @@ def table_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("table_name", "dbId", "rows", "key_min", "key_max", "amount_sum", "null_amounts")
 
 
-def replicated_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per replicated table and source database."""
-    cat = catalog(spark, data_dir)
-    frames = [
-        _t(cat, table).groupBy("dbId").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), "dbId", "row_count"
-        )
-        for table in ("transaction", "api_logs", "chargeback", "refund_requests")
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
 
 def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,12 +115,3 @@ def approx_distinct_exact_when_small(
         *groups, *rows, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
     )
 
-
-def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    """Join on columns that may be NULL, treating NULLs as equal."""
-    cond = None
-    r = right.select(*[F.col(c).alias("_r_" + c) for c in cols], *[c for c in right.columns if c not in cols])
-    for c in cols:
-        e = left[c].eqNullSafe(r["_r_" + c])
-        cond = e if cond is None else cond & e
-    return left.join(r, on=cond, how=how).drop(*["_r_" + c for c in cols])

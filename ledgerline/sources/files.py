@@ -46,12 +46,6 @@ def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     return p.getParent().toString(), p.getName()
 
 
-def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
 def list_files(spark: SparkSession, path: str, dirs: bool = False) -> list[str]:

@@ -87,3 +87,16 @@ def test_risk_model_learns_a_planted_signal(spark):
     model = risk_pipeline().fit(data)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(data))
     assert auc > 0.8
+
+
+def test_risk_model_scores_every_replicated_payment(spark, sf_small):
+    from ledgerline.plans.risk import chargeback_risk_model, held_out_auc
+    from ledgerline.plans.steps import upsert_merge
+
+    scored = chargeback_risk_model(spark, sf_small)
+    probs = [r.chargeback_probability for r in scored.collect()]
+    assert len(probs) == upsert_merge(spark, sf_small).count()
+    assert all(0.0 <= p <= 1.0 for p in probs)
+    assert set(r.split for r in scored.select("split").distinct().collect()) <= {"train", "held_out"}
+    if scored.where("split = 'held_out'").select("had_chargeback").distinct().count() == 2:
+        assert 0.0 <= held_out_auc(scored) <= 1.0

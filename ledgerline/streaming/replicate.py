@@ -5,11 +5,13 @@ micro-batch to :class:`TableReplication`, which
 
 1. types the batch's records, quarantines the bad ones with their reason,
 2. reduces the good ones to the last image per key (one shuffle),
-3. merges them into the replica: untouched rows pass through, touched keys
-   take the image with the greatest log order,
-4. writes the merged table as a new version (committed as one unit), plus
-   the batch's sync counts, and only then lets Spark record the batch in the
-   query's checkpoint.
+3. merges them into the replica: only the buckets the batch's keys fall in
+   are read; untouched rows pass through, touched keys take the image with
+   the greatest log order,
+4. writes new versions of those buckets and commits them with a manifest
+   (one unit, see :mod:`ledgerline.streaming.replica`), stores the batch's
+   sync counts, and only then lets Spark record the batch in the query's
+   checkpoint.
 
 A crash between steps 4 and the checkpoint commit makes Spark run the batch
 again on restart; since the merge is idempotent the result is unchanged.

@@ -1,0 +1 @@
+"""Column expressions: wire-value decoding and normalisation of typed-in text."""

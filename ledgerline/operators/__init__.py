@@ -1,0 +1 @@
+"""DataFrame operators: change records to row images, merges, and skew-safe sequence operators."""

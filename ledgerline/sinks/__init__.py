@@ -1,0 +1 @@
+"""Where jobs write, and the JDBC upsert sink."""

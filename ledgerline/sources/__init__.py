@@ -1,0 +1 @@
+"""Input tables of a dataset folder, file-system helpers and stream readers."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: replication into a bucketed replica, running totals and window counts."""

@@ -5,6 +5,7 @@ gathers settings that suit them on a cluster:
 
 * adaptive execution, so shuffle partitions are coalesced to the data and
   skewed join partitions are split at run time;
+* the FAIR scheduler, so concurrent table streams share the cluster;
 * a UTC session time zone (the jobs do not depend on it, but logs and ad-hoc
   queries read more easily);
 * shuffle partitions and input split sizes derived from the expected input,
@@ -36,6 +37,7 @@ def builder(
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes))
         .config("spark.sql.files.maxPartitionBytes", str(min(target_partition_bytes, 512 << 20)))
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.scheduler.mode", "FAIR")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )

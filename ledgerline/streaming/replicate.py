@@ -118,6 +118,9 @@ class TableReplication:
     def process(self, batch: DataFrame, batch_id: int, starts: DataFrame | None = None) -> None:
         spark = self.spark
         spec = self.spec
+        # Jobs of this table run in their own scheduler pool (used under the FAIR
+        # scheduler), so tables sharing an application get fair shares.
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"replicate_{spec.name}")
         keys = key_columns(spec)
         recs = tag_source(table_records(batch, spec.name), self.sources, how="left")
         recs = recs.withColumn("_reason", reject_reason(spec, recs, include_timestamps=False))

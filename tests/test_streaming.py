@@ -194,3 +194,23 @@ def test_merchant_totals_do_not_depend_on_batching(spark, tmp_path_factory, ops,
         for r in table.groupBy("merchantID").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")).collect()
     )
     assert got == want
+
+
+def test_merge_without_broadcast_gives_the_same_table(spark, tmp_path, monkeypatch):
+    import ledgerline.streaming.replicate as replicate
+
+    f = FeedBuilder()
+    for k in range(1, 8):
+        f.add("c", None, img(k, "a"))
+    f.add("u", img(3, "a"), img(3, "b")).add("d", img(4, "a"), None).add("u", img(5, "a"), img(9, "a"))
+    data = write_dataset(spark, str(tmp_path / "data"), f)
+    cat = Catalog(spark, data)
+    recs = sorted(f.records, key=lambda r: r[2])
+    results = []
+    for bound in (2_000_000, 0):
+        monkeypatch.setattr(replicate, "MAX_BROADCAST_KEYS", bound)
+        rep = replication_for(cat, "chargeback", str(tmp_path / f"job-{bound}"), deletes=APPLY)
+        rep.process(spark.createDataFrame(recs[:5], FEED_SCHEMA), 0)
+        rep.process(spark.createDataFrame(recs[5:], FEED_SCHEMA), 1)
+        results.append(table_rows(rep.table()))
+    assert results[0] == results[1] == table_rows(replicated_table(cat, "chargeback", deletes=APPLY))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changes import (
+    CHANGE_ID,
     distinct_changes,
     reject_reason,
     tag_source,
@@ -33,18 +34,24 @@ def declared_tables(cat: Catalog) -> list[str]:
     return [t for t in TABLE_NAMES if t in cat.specs]
 
 
-def valid_changes(cat: Catalog, table: str, where: Column | None = None) -> DataFrame:
+def valid_changes(
+    cat: Catalog, table: str, where: Column | None = None, keep: Sequence[Column | str] | None = None
+) -> DataFrame:
     """Distinct valid changes of ``table`` from registered databases.
 
     Each change (database, file, pos, row) appears once, with the content of
     its earliest valid delivery, ``deliveries`` (all its records) and
-    ``first_landed``/``last_landed``.
+    ``first_landed``/``last_landed``.  With ``keep``, only those columns
+    (besides the change id and landing order) travel through the
+    de-duplication shuffle, instead of whole row images.
     """
     spec = cat.spec(table)
     recs = tag_source(table_records(cat.feed(table), table), cat.sources)
     if where is not None:
         recs = recs.where(where)
     recs = recs.withColumn("_ok", reject_reason(spec, recs, include_timestamps=False).isNull())
+    if keep is not None:
+        recs = recs.select(*CHANGE_ID, "landed_at", "feed_partition", "feed_offset", "_ok", *keep)
     return distinct_changes(recs, valid=F.col("_ok")).drop("_ok")
 
 

@@ -178,16 +178,11 @@ def key_lineage(spark: SparkSession, data_dir: str, table: str = "transaction")
     cat = catalog(spark, data_dir)
     spec = cat.spec(table)
     k = spec.key
+    keep = ["op", "log_file", "commit_ms", F.col("before")[k].alias("old_key"), F.col("after")[k].alias("new_key")]
     moves = (
-        valid_changes(cat, table)
-        .where((F.col("op") == "u") & (F.col("before")[k] != F.col("after")[k]))
-        .select(
-            "dbId",
-            F.col("before")[k].alias("old_key"),
-            F.col("after")[k].alias("new_key"),
-            position(sub=False).alias("pos"),
-            "commit_ms",
-        )
+        valid_changes(cat, table, keep=keep)
+        .where((F.col("op") == "u") & (F.col("old_key") != F.col("new_key")))
+        .select("dbId", "old_key", "new_key", position(sub=False).alias("pos"), "commit_ms")
     )
     shared_root(spark)
     moves = moves.checkpoint()
@@ -321,33 +316,40 @@ def stale_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Transitions and durations
 
 
-def _same_key_updates(cat: Catalog, table: str) -> DataFrame:
-    spec = cat.spec(table)
-    k = spec.key
-    return valid_changes(cat, table).where(
-        (F.col("op") == "u") & (F.col("before")[k] == F.col("after")[k])
+def _same_key_updates(cat: Catalog, table: str, fields: list[str]) -> DataFrame:
+    """Distinct valid updates that keep their key, with ``before_<f>``/``after_<f>`` of ``fields``."""
+    k = cat.spec(table).key
+    keep = [
+        "op",
+        F.col("before")[k].alias("_old_key"),
+        F.col("after")[k].alias("_new_key"),
+        *[F.col("before")[f].alias("before_" + f) for f in fields],
+        *[F.col("after")[f].alias("after_" + f) for f in fields],
+    ]
+    return valid_changes(cat, table, keep=keep).where(
+        (F.col("op") == "u") & (F.col("_old_key") == F.col("_new_key"))
     )
 
 
 def transaction_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of payment status moves per source database, from update images."""
     cat = catalog(spark, data_dir)
-    ups = _same_key_updates(cat, "transaction")
+    ups = _same_key_updates(cat, "transaction", ["status"])
     return ups.groupBy(
         "dbId",
-        F.col("before.status").cast("int").alias("from_status"),
-        F.col("after.status").cast("int").alias("to_status"),
+        F.col("before_status").cast("int").alias("from_status"),
+        F.col("after_status").cast("int").alias("to_status"),
     ).agg(F.count(F.lit(1)).alias("updates"))
 
 
 def chargeback_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of chargeback status moves, statuses compared trimmed and upper-cased."""
     cat = catalog(spark, data_dir)
-    ups = _same_key_updates(cat, "chargeback")
+    ups = _same_key_updates(cat, "chargeback", ["status"])
     return ups.groupBy(
         "dbId",
-        normalize_code(F.col("before.status")).alias("from_status"),
-        normalize_code(F.col("after.status")).alias("to_status"),
+        normalize_code(F.col("before_status")).alias("from_status"),
+        normalize_code(F.col("after_status")).alias("to_status"),
     ).agg(F.count(F.lit(1)).alias("updates"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ledgerline.llm import bpe, decontaminate, main_text, quality, sharding
+from ledgerline.llm.near_duplicates import near_duplicate_groups
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, and whether it is fit for training."""
     documents = _table(spark, data_dir, "documents")
     return quality.score(documents, quality.fit(documents))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, Jaccard similarity of 0.8 or more."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"))

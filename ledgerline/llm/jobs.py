@@ -8,6 +8,7 @@ from pyspark.sql.functions import pandas_udf
 
 from ledgerline.llm import bpe, decontaminate, main_text, quality, sharding
 from ledgerline.llm.near_duplicates import near_duplicate_groups
+from ledgerline.llm.repeated_text import remove_repeats
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +68,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: five-word shingles, Jaccard similarity of 0.8 or more."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes of 100-byte strings that occurred before: counts and a digest of what is left."""
+    cleaned = remove_repeats(_table(spark, data_dir, "documents"))
+    sizes = F.transform("removed", lambda r: r["end"].cast("long") - r["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -88,16 +88,24 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(np.add.reduceat(codes, firsts) + lengths.astype(np.uint64))
 
 
-def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every window of ``length`` bytes, joined from windows of half the length."""
-    size, hashes = 1, _BYTE_CODES[data]
+def longer_hashes(hashes: np.ndarray, size: int, length: int) -> np.ndarray:
+    """From the hashes of all windows of ``size`` bytes those of all windows of ``length`` bytes.
+
+    Each step pairs a window's hash with that of the window where it ends, so lengths double.
+    """
     while size < length:
         step = min(size, length - size)
-        hashes = mix(hashes[:-step] * MULTIPLIER + hashes[step:]) if len(hashes) > step else hashes[:0]
+        hashes = hashes[:-step] * MULTIPLIER + hashes[step:] if len(hashes) > step else hashes[:0]
+        hashes ^= hashes >> np.uint64(29)
         size += step
     return hashes
 
 
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every window of ``length`` bytes."""
+    return longer_hashes(_BYTE_CODES[data], 1, length)
+
+
 def shingles(text_no: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word ``width``-grams of each text as (text number, hash), sorted.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ledgerline.llm import bpe, decontaminate, main_text, quality, sharding
+from ledgerline.llm import bpe, decontaminate, fingerprints, line_dedup, main_text, quality, sharding
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.repeated_text import remove_repeats
 
@@ -81,3 +81,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint beside those of a half-edited version and of the next document."""
+    pairs = fingerprints.with_next(_table(spark, data_dir, "documents"))
+    body, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
+    half = F.floor(F.length(body) / 2).cast("int")
+    edited = F.concat(F.substring(body, F.lit(1), F.length(body) - half), F.substring(following, F.lit(1), half))
+    texts = pairs.select("doc_id", body.alias("text"), edited.alias("edited"), following.alias("next_text"))
+    sketched = texts.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"),
+        *[fingerprints.sketch(F.col(c)).alias(f"{c}_sketch") for c in ("text", "edited", "next_text")],
+    )
+    return sketched.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.as_text(F.col("text_sketch")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("text_sketch"), F.col("edited_sketch")).alias("near_edited"),
+        fingerprints.likeness(F.col("text_sketch"), F.col("next_text_sketch")).alias("near_next"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the numbers of its lines that nearly repeat an earlier line."""
+    documents = _table(spark, data_dir, "documents")
+    gone = line_dedup.repeated_lines(documents).groupBy("doc_key").agg(F.array_sort(F.collect_set("line_no")).alias("lines"))
+    rows = documents.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"), F.xxhash64("doc_id", "text").alias("doc_key"))
+    removed = F.coalesce("lines", F.array().cast("array<int>"))
+    return rows.join(gone, "doc_key", "left").select("doc_id", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines"))

@@ -8,6 +8,8 @@ from pyspark.sql.functions import pandas_udf
 
 from ledgerline.llm import bpe, decontaminate, fingerprints, line_dedup, main_text, quality, sharding
 from ledgerline.llm.near_duplicates import near_duplicate_groups
+from ledgerline.llm.personal_data import find_personal_data
+from ledgerline.llm.personal_data import fit as fit_tagger
 from ledgerline.llm.repeated_text import remove_repeats
 
 
@@ -114,3 +116,17 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = documents.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"), F.xxhash64("doc_id", "text").alias("doc_key"))
     removed = F.coalesce("lines", F.array().cast("array<int>"))
     return rows.join(gone, "doc_key", "left").select("doc_id", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document: counts, a digest and all spans."""
+    documents = _table(spark, data_dir, "documents")
+    found = find_personal_data(documents, fit_tagger(documents))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["by_pattern"])
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

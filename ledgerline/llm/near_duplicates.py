@@ -29,6 +29,7 @@ from ledgerline.llm.components import connected
 from ledgerline.llm.textbytes import LOWER, MULTIPLIER, NOT_WHITE, chunks, distinct_pairs, mix, shingles, text_bytes, word_hashes, words
 from ledgerline.sinks.paths import run_dir
 
+PARITIES = ("parity_0", "parity_1", "parity_2", "parity_3")
 BAND_RATIO = 1.5  # size of a band's largest set over its smallest
 
 
@@ -50,6 +51,17 @@ def _set_keys(text_no: np.ndarray, elements: np.ndarray, rows: int) -> tuple[np.
     return sizes, mix(sums + sizes.astype(np.uint64)).view(np.int64)
 
 
+def _parities(text_no: np.ndarray, elements: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Whether each of 256 slots holds an odd number of a set's elements, as four 64-bit numbers.
+
+    Sets that differ in k elements differ in k of these bits at most.
+    """
+    slots = 64 * len(PARITIES)
+    slot = (mix(elements * MULTIPLIER) % np.uint64(slots)).astype(np.int64)
+    odd = (np.bincount(text_no * slots + slot, minlength=rows * slots) & 1).astype(np.uint8)
+    return list(np.ascontiguousarray(np.packbits(odd.reshape(rows, slots), axis=1).view(np.int64).T))
+
+
 def bands(size: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """The bands of sets of the given sizes: (band number or -1, most differing elements).
 
@@ -98,15 +110,17 @@ def signatures(text_no: np.ndarray, elements: np.ndarray, rows: int, percent: in
 
 
 def _described(documents: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
-    """doc_id, doc_key, n_shingles, set_key of every row."""
+    """doc_id, n_shingles, set_key and the set's parity bits (see :func:`_parities`) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "_text"):
-            sizes, keys = _set_keys(*shingle_sets(batch.columns[-1], width), batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes), pa.array(keys)], names=["doc_id", "n_shingles", "set_key"])
+            sets = shingle_sets(batch.columns[-1], width)
+            sizes, keys = _set_keys(*sets, batch.num_rows)
+            columns = [*batch.columns[:-1], *map(pa.array, (sizes, keys, *_parities(*sets, batch.num_rows)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", *PARITIES])
 
     rows = documents.select(documents[doc_id].alias("doc_id"), documents[text].alias("_text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, set_key bigint")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, set_key bigint, {', '.join(f'{p} bigint' for p in PARITIES)}")
 
 
 def _signed(documents: DataFrame, text: str, width: int, percent: int) -> DataFrame:
@@ -127,6 +141,16 @@ def _signed(documents: DataFrame, text: str, width: int, percent: int) -> DataFr
     return documents.select(documents[text].alias("_text")).mapInArrow(run, "signature bigint, set_key bigint")
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that sizes and parity bits do not rule out."""
+    for side in "ab":
+        pairs = pairs.join(sets.withColumnsRenamed({c: side if c == "set_key" else f"{side}_{c}" for c in sets.columns}), side)
+    total = F.col("a_n_shingles") + F.col("b_n_shingles")
+    differ = sum((F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in PARITIES), F.lit(0))
+    like = 100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")
+    return pairs.where(like & (differ * (100 + percent) <= (100 - percent) * total)).select("a", "b")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are similar enough; ``texts`` has one text for each key.
 
@@ -155,6 +179,20 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return both.mapInArrow(run, "a bigint, b bigint")
 
 
+def _text_of_sets(wanted: DataFrame, body: DataFrame, width: int) -> DataFrame:
+    """set_key and a text that has this set, for the wanted (set_key, doc_id)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            _, keys = _set_keys(*shingle_sets(batch.column("text"), width), batch.num_rows)
+            own = pa.array(keys == batch.column("set_key").to_numpy())  # an id may come with several texts
+            yield batch.select(["set_key", "text"]).filter(own)
+
+    body = body.withColumnRenamed("doc_id", "_id")
+    found = wanted.join(body, F.col("doc_id").eqNullSafe(F.col("_id"))).select("set_key", "text").mapInArrow(run, "set_key bigint, text string")
+    return found.dropDuplicates(["set_key"])
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document row: doc_id, n_shingles, component_id (least doc_id that links lead to).
 
@@ -165,17 +203,22 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     save = lambda df, name: (df.write.parquet(path := run_dir(spark, name)), spark.read.parquet(path))[1]
     described = save(_described(documents, doc_id, text, width), "shingle_sets")
 
-    # Which sets share a signature with an earlier one.
-    signed = _signed(documents, text, width, percent)
+    # Which sets share a signature with an earlier one.  Both uses of the signatures read one shuffle.
+    signed = _signed(documents, text, width, percent).repartition("signature")
     firsts = signed.groupBy("signature").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z"))
     shared = save(signed.join(firsts.where("a < z").select("signature", "a"), "signature").distinct(), "shared_signatures")
-    stars = shared.where("a < set_key").select("a", F.col("set_key").alias("b")).distinct()
-    involved = stars.select("a").union(stars.select("b")).distinct().withColumnRenamed("a", "set_key")
-    one_each = described.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(involved, "set_key")
+    sets = described.select("set_key", "n_shingles", *PARITIES).distinct()
+    stars = save(_possible(shared.where("a < set_key").select("a", F.col("set_key").alias("b")).distinct(), sets, percent), "first_pairs")
+
+    one_each = described.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     body = documents.select(documents[doc_id].alias("doc_id"), documents[text].alias("text"))
-    texts = one_each.join(body, "doc_id").groupBy("set_key").agg(F.min("text").alias("text"))
-    texts = save(texts, "candidate_texts")
-    links = save(_similar(stars, texts, width, percent), "links")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        texts = _text_of_sets(one_each.join(involved, "set_key"), body, width)
+        return save(_similar(pairs, texts, width, percent), "links")
+
+    links = compared(stars)
     groups = connected(links)
 
     # Sets under one signature that are still in different groups: compare those pairs too.
@@ -185,9 +228,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     placed = save(placed.join(apart, "signature"), "open_signatures")
     other = placed.withColumnsRenamed({"set_key": "b", "component": "b_component"})
     rest = placed.withColumnRenamed("set_key", "a").join(other, "signature").where("a < b and component != b_component").select("a", "b").distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti")
-    more = save(_similar(rest, texts, width, percent), "links")
-    groups = connected(links.union(more))
+    rest = save(_possible(rest, sets, percent), "other_pairs")
+    groups = connected(links.union(compared(rest)))
 
     named = described.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.steps import stored
 from ledgerline.llm.textbytes import ALPHANUMERIC, LOWER, chunks, text_bytes, word_hashes, words
-from ledgerline.sinks.paths import run_dir
 
 BITMAP_BITS = 20  # 128 KB for each phrase length, at any size of the benchmark
 
@@ -125,12 +125,9 @@ def find_phrases(index: DataFrame, phrase_table: DataFrame, missing: int = 0) ->
 
 def contamination(documents: DataFrame, benchmark: DataFrame, width: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document row: doc_id, doc_key, n_words, n_hit (words inside phrase occurrences), item_ids."""
-    spark = documents.sparkSession
     phrase_table = phrases(benchmark, width)
-    path = run_dir(spark, "positional_index")
-    build_index(documents, phrase_table, doc_id=doc_id, text=text).write.parquet(path)
-    index = spark.read.parquet(path)
-    found = find_phrases(index, phrase_table)
+    index = stored(build_index(documents, phrase_table, doc_id=doc_id, text=text), "positional_index")
+    found = stored(find_phrases(index, phrase_table), "phrase_matches")
     matches = found.select("doc_key", "start", (F.col("start") + F.col("length")).alias("end")).distinct()
     earlier = Window.partitionBy("doc_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))), F.lit(0))

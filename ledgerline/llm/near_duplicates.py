@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected
+from ledgerline.llm.steps import stored
 from ledgerline.llm.textbytes import LOWER, MULTIPLIER, NOT_WHITE, chunks, distinct_pairs, mix, shingles, text_bytes, word_hashes, words
-from ledgerline.sinks.paths import run_dir
 
 PARITIES = ("parity_0", "parity_1", "parity_2", "parity_3")
 BAND_RATIO = 1.5  # size of a band's largest set over its smallest
@@ -199,16 +199,14 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     Two documents link when their shingle sets have a Jaccard similarity of ``percent`` / 100
     or more.  A document that links with nothing is its own component.
     """
-    spark = documents.sparkSession
-    save = lambda df, name: (df.write.parquet(path := run_dir(spark, name)), spark.read.parquet(path))[1]
-    described = save(_described(documents, doc_id, text, width), "shingle_sets")
+    described = stored(_described(documents, doc_id, text, width), "shingle_sets")
 
     # Which sets share a signature with an earlier one.  Both uses of the signatures read one shuffle.
     signed = _signed(documents, text, width, percent).repartition("signature")
     firsts = signed.groupBy("signature").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z"))
-    shared = save(signed.join(firsts.where("a < z").select("signature", "a"), "signature").distinct(), "shared_signatures")
+    shared = stored(signed.join(firsts.where("a < z").select("signature", "a"), "signature").distinct(), "shared_signatures")
     sets = described.select("set_key", "n_shingles", *PARITIES).distinct()
-    stars = save(_possible(shared.where("a < set_key").select("a", F.col("set_key").alias("b")).distinct(), sets, percent), "first_pairs")
+    stars = stored(_possible(shared.where("a < set_key").select("a", F.col("set_key").alias("b")).distinct(), sets, percent), "first_pairs")
 
     one_each = described.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     body = documents.select(documents[doc_id].alias("doc_id"), documents[text].alias("text"))
@@ -216,7 +214,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     def compared(pairs: DataFrame) -> DataFrame:
         involved = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         texts = _text_of_sets(one_each.join(involved, "set_key"), body, width)
-        return save(_similar(pairs, texts, width, percent), "links")
+        return stored(_similar(pairs, texts, width, percent), "links")
 
     links = compared(stars)
     groups = connected(links)
@@ -225,10 +223,10 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     placed = shared.select("signature", "set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_key"))
     apart = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("signature")
-    placed = save(placed.join(apart, "signature"), "open_signatures")
+    placed = stored(placed.join(apart, "signature"), "open_signatures")
     other = placed.withColumnsRenamed({"set_key": "b", "component": "b_component"})
     rest = placed.withColumnRenamed("set_key", "a").join(other, "signature").where("a < b and component != b_component").select("a", "b").distinct()
-    rest = save(_possible(rest, sets, percent), "other_pairs")
+    rest = stored(_possible(rest, sets, percent), "other_pairs")
     groups = connected(links.union(compared(rest)))
 
     named = described.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.steps import stored
 from ledgerline.llm.textbytes import MULTIPLIER, chunks, longer_hashes, mix, text_bytes, window_hashes
-from ledgerline.sinks.paths import run_dir
 
 BASE = 32
 SEGMENT = 1 << 24  # positions that are compared at once; their number must fit beside 40 bits of hash
@@ -87,52 +87,56 @@ def _neighbourhood_table(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _window_table(wanted: DataFrame, length: int) -> DataFrame:
-    """The windows of the wanted runs, each with the ranks of its two halves."""
+    """The windows of the wanted runs, ranked by the pair of ranks of their two halves."""
     half = length // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "_text"):
             data, offsets = text_bytes(batch.column("_text"))
-            ranks = mix(window_hashes(data, length - half)).view(np.int64)
+            ranks = mix(window_hashes(data, length - half))
             runs = batch.column("runs")
             owner = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
             start, count = (runs.flatten().field(k).to_numpy() for k in (0, 1))
             owner, base = np.repeat(owner, count), np.repeat(np.cumsum(count) - count, count)
             start = np.repeat(start, count) + np.arange(len(owner)) - base
             at = offsets[owner] + start
+            pairs = mix(ranks[at] * MULTIPLIER + ranks[at + half]).view(np.int64)
             doc, tag = (batch.column(c).take(pa.array(owner)) for c in ("doc", "tag"))
-            yield pa.RecordBatch.from_arrays([doc, tag, *map(pa.array, (start.astype(np.int32), ranks[at], ranks[at + half]))], names=["doc", "tag", "start", "left_rank", "right_rank"])
+            yield pa.RecordBatch.from_arrays([doc, tag, pa.array(start.astype(np.int32)), pa.array(pairs)], names=["doc", "tag", "start", "rank"])
 
-    return wanted.mapInArrow(run, "doc bigint, tag int, start int, left_rank bigint, right_rank bigint")
+    return wanted.mapInArrow(run, "doc bigint, tag int, start int, rank bigint")
 
 
 def repeated_windows(documents: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Runs of starts whose ``length``-byte strings occurred before: doc, tag, start, count."""
-    spark = documents.sparkSession
-    save = lambda df, name: (df.write.parquet(path := run_dir(spark, name)), spark.read.parquet(path))[1]
     rows = _rows(documents, doc_id, text)
-    ranked = _neighbourhood_table(rows, length)
+    # Each use of a table below reads one shuffle of it: by anchor, by content, by window.
+    ranked = _neighbourhood_table(rows, length).repartition("anchor")
     shared = ranked.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    ranked = save(ranked.join(shared, "anchor"), "shared_positions")
+    ranked = stored(ranked.join(shared, "anchor"), "shared_positions").repartition("content")
 
     place = F.struct("doc", "tag", "start")
-    firsts = ranked.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = ranked.join(firsts.where("first != last").select("anchor", "content", "first"), ["anchor", "content"]).where(place != F.col("first"))
+    firsts = ranked.groupBy("content").agg(F.min("anchor").alias("anchor"), F.min("count").alias("count"), F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = ranked.join(firsts.where("first != last").select("content", "first"), "content").where(place != F.col("first"))
+    repeated = stored(repeated.select("doc", "tag", "start", "count"), "repeated_runs")
 
-    mixed = firsts.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("anchor")
-    edges = ranked.join(firsts.join(mixed, "anchor").select("anchor", "content", "first"), ["anchor", "content"]).where(place == F.col("first"))
-    runs = edges.distinct().groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    wanted = rows.join(runs, ["doc", "tag"]).select("doc", "tag", "runs", "_text")
-    windows = save(_window_table(wanted, length).distinct(), "edge_windows")
-    leaders = windows.groupBy("left_rank", "right_rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    late = windows.join(leaders, ["left_rank", "right_rank"]).where(place != F.col("first"))
-    return repeated.select("doc", "tag", "start", "count").union(late.select("doc", "tag", "start", F.lit(1)))
+    leaders = firsts.select("anchor", "content", "first", "count").repartition("anchor")
+    mixed = leaders.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("anchor")
+    edges = leaders.join(mixed, "anchor").select("first.doc", "first.tag", F.struct("first.start", "count").alias("run"))
+    runs = edges.groupBy("doc", "tag").agg(F.collect_list("run").alias("runs"))
+    wanted = rows.join(stored(runs, "edge_runs"), ["doc", "tag"]).select("doc", "tag", "runs", "_text")
+
+    windows = _window_table(wanted, length).repartition("rank")
+    leaders = windows.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    late = windows.join(leaders.select("rank", "first"), "rank").where(place != F.col("first"))
+    late = stored(late.select("doc", "tag", "start", F.lit(1).alias("count")), "repeated_windows")
+    return repeated.union(late)
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document row: doc_id, n_bytes, removed (start and end of each removed byte range), kept (the other bytes)."""
     found = repeated_windows(documents, length, doc_id, text)
-    spans = found.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    spans = stored(found.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "count")).alias("runs")), "repeated_spans")
     kind = documents.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

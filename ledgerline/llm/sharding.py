@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sinks.paths import run_dir
+from ledgerline.llm.steps import stored
 
 BINS = 1 << 13
 TOLERANCE = 0.001  # of a shard's bytes: a cut may miss the median by this much
@@ -96,18 +96,16 @@ def kd_shards(
     ``shards`` defaults to as many as give ``target_bytes`` each.  ``slot`` numbers a
     shard's rows from 0 without gaps.
     """
-    spark = documents.sparkSession
     body = F.coalesce(F.encode(documents[text], "utf-8"), F.lit(b""))
-    path = run_dir(spark, "shard_metadata")
-    documents.select(
+    rows = documents.select(
         documents[doc_id].alias("doc_id"),
         (F.octet_length(body) + F.lit(8)).cast("long").alias("size"),
         F.crc32(body).alias("text_crc32"),
         *[_ordinal(documents, d).alias(f"dimension_{i}") for i, d in enumerate(dimensions)],
         F.shiftrightunsigned(F.xxhash64(body), 2).alias("text_hash"),
         F.shiftrightunsigned(F.xxhash64(documents[doc_id]), 2).alias("id_hash"),
-    ).write.parquet(path)
-    rows = spark.read.parquet(path)
+    )
+    rows = stored(rows, "shard_metadata")
     n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = shards or max(1, math.ceil(total / target_bytes))
     slack = TOLERANCE * total / shards

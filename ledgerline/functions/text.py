@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\f\v"
+
 
 def normalize_code(col: Column) -> Column:
     """Trim outer white space and upper-case: ' won', 'Won ' and 'WON' are one value.
 
     NULL stays NULL.
     """
-    return F.upper(F.trim(col))
+    return F.upper(trimmed(col))
 
 
 def trimmed(col: Column) -> Column:
-    return F.trim(col)
+    """The value without leading and trailing white space of any kind."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def normalize_phone(col: Column) -> Column:

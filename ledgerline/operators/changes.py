@@ -76,14 +76,17 @@ def _image_has(image_type: T.DataType, field: str) -> bool:
     return isinstance(image_type, T.StructType) and field in image_type.fieldNames()
 
 
-def reject_reason(spec: TableSpec, records: DataFrame, *, include_timestamps: bool = True) -> Column:
+def reject_reason(
+    spec: TableSpec, records: DataFrame, *, include_timestamps: bool = True, tell_missing: bool = True
+) -> Column:
     """Why a record cannot be applied, or NULL when it can.
 
     Reasons in order of precedence: ``unknown_source`` (needs a ``dbId``
     column from a left join with the registry), ``bad_op``, ``missing_image``,
     ``null_key``, ``bad_decimal`` and ``bad_timestamp``.  Only the images a
     change needs are judged: the after image of ``c``, ``r`` and ``u``, the
-    before image of ``u`` and ``d``.
+    before image of ``u`` and ``d``.  Without ``tell_missing`` a missing image
+    counts as ``null_key``, which lets the scan skip image fields nobody reads.
     """
     op = F.col("op")
     before, after = F.col("before"), F.col("after")
@@ -117,7 +120,8 @@ def reject_reason(spec: TableSpec, records: DataFrame, *, include_timestamps: bo
         reason = F.when(cond, label) if reason is None else reason.when(cond, label)
 
     chain(op.isNull() | ~op.isin(*OPS), "bad_op")
-    chain(missing, "missing_image")
+    if tell_missing:
+        chain(missing, "missing_image")
     chain(null_key, "null_key")
     chain(bad_decimal, "bad_decimal")
     if include_timestamps:
@@ -134,7 +138,7 @@ def applicable_records(feed: DataFrame, spec: TableSpec, sources: DataFrame) ->
     precision.  Bad records change nothing.
     """
     recs = tag_source(table_records(feed, spec.name), sources)
-    return recs.where(reject_reason(spec, recs, include_timestamps=False).isNull())
+    return recs.where(reject_reason(spec, recs, include_timestamps=False, tell_missing=False).isNull())
 
 
 def landing_order(prefix: str = "") -> Column:
@@ -174,57 +178,16 @@ def distinct_changes(records: DataFrame, valid: Column | None = None) -> DataFra
     return out.select(*CHANGE_ID, "_rec.*", "deliveries", "first_landed", "last_landed")
 
 
-def _typed_field(image: Column, image_type: T.DataType, col, zone: Column) -> Column:
-    target = col.spark_type
-    if not _image_has(image_type, col.name):
-        return F.lit(None).cast(target).alias(col.name)
-    v = image[col.name]
-    src = image_type[col.name].dataType
-    if isinstance(target, T.DecimalType) and isinstance(src, T.StringType):
-        out = decode_decimal(v, target.precision, target.scale)
-    elif isinstance(target, T.TimestampNTZType) and isinstance(src, T.StringType):
-        out = decode_timestamp(v, zone)
-    elif src == target:
-        out = v
-    else:
-        out = v.try_cast(target)
-    return out.alias(col.name)
-
-
-def typed_image_columns(
-    records: DataFrame,
-    spec: TableSpec,
-    image_col: str = "image",
-    extra: Sequence[tuple[str, str]] = (),
-) -> list[Column]:
-    """Declared columns of an image, typed, in declared order; then ``extra`` fields.
-
-    Undeclared fields are dropped unless listed in ``extra`` as (name, type).
-    Declared columns the image lacks are NULL.
-    """
-    image_type = records.schema[image_col].dataType
-    image = F.col(image_col)
-    zone = F.col("server_time_zone")
-    cols = [_typed_field(image, image_type, c, zone) for c in spec.columns]
-    for name, type_name in extra:
-        if _image_has(image_type, name):
-            cols.append(image[name].try_cast(type_name).alias(name))
-        else:
-            cols.append(F.lit(None).cast(type_name).alias(name))
-    return cols
+def _typed(value: Column, source: T.DataType, target: T.DataType, zone: Column) -> Column:
+    if isinstance(target, T.DecimalType) and isinstance(source, T.StringType):
+        return decode_decimal(value, target.precision, target.scale)
+    if isinstance(target, T.TimestampNTZType) and isinstance(source, T.StringType):
+        return decode_timestamp(value, zone)
+    return value if source == target else value.try_cast(target)
 
 
-def _needed_fields(changes: DataFrame, image_col: str, wanted: Sequence[str]) -> Column:
-    """The image restricted to the fields a job uses, NULL when the image is.
-
-    Naming the fields (instead of passing the whole struct along) lets the
-    Parquet reader skip undeclared fields of the images.
-    """
-    image_type = changes.schema[image_col].dataType
-    present = [w for w in wanted if _image_has(image_type, w)]
-    image = F.col(image_col)
-    kept = F.struct(*[image[w].alias(w) for w in present])
-    return F.when(image.isNotNull(), kept).alias("image")
+def _sides(name: str) -> tuple[str, str]:
+    return f"_before_{name}", f"_after_{name}"
 
 
 def row_images(
@@ -243,11 +206,19 @@ def row_images(
     op = F.col("op")
     before_kind = F.when(op == "u", F.lit(UPDATE_BEFORE)).when(op == "d", F.lit(DELETE))
     after_kind = F.when(op.isin("c", "r"), F.lit(INSERT)).when(op == "u", F.lit(UPDATE_AFTER))
-    wanted = [*spec.column_names, *[n for n, _ in extra]]
+    wanted = [(c.name, c.spark_type) for c in spec.columns] + [(n, T.DataType.fromDDL(t)) for n, t in extra]
     slots = F.array(
-        F.struct(F.lit(0).alias("image_sub"), before_kind.alias("kind"), _needed_fields(changes, "before", wanted)),
-        F.struct(F.lit(1).alias("image_sub"), after_kind.alias("kind"), _needed_fields(changes, "after", wanted)),
+        F.struct(F.lit(0).alias("image_sub"), before_kind.alias("kind")),
+        F.struct(F.lit(1).alias("image_sub"), after_kind.alias("kind")),
     )
+    # Each field is a column of its own, so the scan reads only the fields that are used.
+    fields, types = [], {}
+    for image, side in (("before", 0), ("after", 1)):
+        image_type = changes.schema[image].dataType
+        for name, target in wanted:
+            known = _image_has(image_type, name)
+            types[_sides(name)[side]] = image_type[name].dataType if known else target
+            fields.append((F.col(image)[name] if known else F.lit(None).cast(target)).alias(_sides(name)[side]))
     base = [
         "dbId",
         "log_file",
@@ -258,11 +229,17 @@ def row_images(
         "server_time_zone",
         *carry,
     ]
-    exploded = changes.select(
-        *base, F.explode(F.filter(slots, lambda s: s["kind"].isNotNull())).alias("_img")
-    ).select(*base, "_img.image_sub", "_img.kind", "_img.image")
+    flat = changes.select(*base, *fields)
+    exploded = flat.select("*", F.explode(F.filter(slots, lambda s: s["kind"].isNotNull())).alias("_img"))
+    exploded = exploded.select(*flat.columns, "_img.image_sub", "_img.kind")
+    zone = F.col("server_time_zone")
+
+    def typed(name: str, target: T.DataType) -> Column:
+        before, after = (_typed(F.col(side), types[side], target, zone) for side in _sides(name))
+        return F.when(F.col("image_sub") == 0, before).otherwise(after).alias(name)
+
     return exploded.select(
-        *typed_image_columns(exploded, spec, "image", extra),
+        *[typed(name, target) for name, target in wanted],
         "dbId",
         "log_file",
         "log_pos",

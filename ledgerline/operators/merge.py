@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,17 +110,12 @@ def base_rows(table: DataFrame, spec: TableSpec, extra: Sequence[tuple[str, str]
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep, per key, the row with the greatest ``_order``.
 
-    Planned as a partial aggregation before the shuffle on the key and a
-    final one after it, so a key changed millions of times sends one row per
-    map task through the shuffle, not one per change.
+    Columns that a reader of the result does not use are pruned down to the
+    scan.  Spark keeps the first row per key of each map task before the
+    shuffle, so a key changed millions of times sends one row per task.
     """
-    payload = [c for c in rows.columns if c not in keys]
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*payload), F.col("_order")).alias("_last"))
-        .select(*keys, "_last.*")
-        .select(*rows.columns)
-    )
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("_order"))
+    return rows.withColumn("_rank", F.row_number().over(latest_first)).where("_rank = 1").select(*rows.columns)
 
 
 def is_tombstone(kind: Column) -> Column:
@@ -146,54 +141,4 @@ def upsert(target_rows: DataFrame, change_rows: DataFrame, keys: Sequence[str])
     return latest_per_key(target_rows.unionByName(change_rows), keys)
 
 
-# Key sets up to this many keys are broadcast to the merge.
-MAX_BROADCAST_KEYS = 2_000_000
-# Targets smaller than this are merged with one shuffle of both sides.
-LARGE_TARGET_BYTES = 8 << 30
-
-
-def upsert_sized(
-    target_rows: DataFrame,
-    change_rows: DataFrame,
-    keys: Sequence[str],
-    target_bytes: int | None,
-    *,
-    large_target_bytes: int = LARGE_TARGET_BYTES,
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-) -> DataFrame:
-    """Upsert choosing the plan from the sizes involved.
-
-    A small target is merged with one shuffle of both sides.  A large target
-    whose changes touch at most ``max_broadcast_keys`` keys keeps its
-    untouched rows out of the shuffle (broadcast anti-join); only touched
-    keys are merged.  The changes' last images are checkpointed once so the
-    key count and the merge read the same data.
-    """
-    if target_bytes is None or target_bytes < large_target_bytes:
-        return upsert(target_rows, change_rows, keys)
-    spark = change_rows.sparkSession
-    from ledgerline.sinks.paths import shared_root
-
-    shared_root(spark)
-    merged_changes = latest_per_key(change_rows, keys).checkpoint(eager=True)
-    if merged_changes.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
-        return upsert_small_batch(target_rows, merged_changes, keys)
-    return upsert(target_rows, merged_changes, keys)
-
-
-def upsert_small_batch(target_rows: DataFrame, change_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert when the changes touch few keys and their key set may be broadcast.
-
-    Untouched rows of the (large) target pass through a broadcast anti-join
-    without being shuffled; only touched keys are merged.  The caller checks
-    the size of the change side before choosing this plan.
-    """
-    merged_changes = latest_per_key(change_rows, keys)
-    touched = F.broadcast(merged_changes.select(*keys))
-    untouched = target_rows.join(touched, on=list(keys), how="left_anti")
-    old_touched = target_rows.join(touched, on=list(keys), how="left_semi")
-    merged = untouched.unionByName(latest_per_key(old_touched.unionByName(merged_changes), keys))
-    return merged.select(*target_rows.columns)
-
-
 AFTER_KINDS = (INSERT, UPDATE_AFTER)

@@ -18,6 +18,7 @@ from ledgerline.functions.text import (
     mask_all_but_last_four_digits,
     normalize_code,
     normalize_phone,
+    trimmed,
 )
 from ledgerline.operators.merge import APPLY
 from ledgerline.plans.common import approx_distinct_exact_when_small, catalog
@@ -358,7 +359,7 @@ def manual_refund_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_error_rates(spark: SparkSession, data_dir: str, success_codes=SUCCESS_CODES) -> DataFrame:
     """Daily share of failed API calls per platform."""
     a = _t(catalog(spark, data_dir), "api_logs").where(F.col("createdDate").isNotNull())
-    code = F.trim(F.col("ResponseCode"))
+    code = trimmed(F.col("ResponseCode"))
     agg = a.groupBy("platform", F.to_date("createdDate").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.col("ResponseCode").isNull()).alias("unknown"),
@@ -376,7 +377,7 @@ def api_calls_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("calls"),
         F.min("createdDate").alias("first_call"),
         F.max("createdDate").alias("last_call"),
-        F.count_distinct(F.trim(F.col("ResponseCode"))).alias("distinct_codes"),
+        F.count_distinct(trimmed(F.col("ResponseCode"))).alias("distinct_codes"),
     )
     known = _t(cat, "transaction").select(
         F.col("transactionID").alias("transaction_transactionID"), "dbId", F.lit(True).alias("_known")
@@ -427,10 +428,3 @@ def table_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.select("table_name", "dbId", "rows", "key_min", "key_max", "amount_sum", "null_amounts")
-
-
-
-
-def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments replicated with deletes and key moves taking effect."""
-    return _t(catalog(spark, data_dir), "transaction", deletes=APPLY)

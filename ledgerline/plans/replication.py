@@ -23,10 +23,9 @@ from ledgerline.operators.merge import (
     image_rows,
     key_columns,
     latest_per_key,
-    upsert_sized,
+    upsert,
     visible,
 )
-from ledgerline.sources.files import total_bytes
 from ledgerline.sources.catalog import Catalog
 from ledgerline.tables import TableSpec
 
@@ -97,8 +96,7 @@ def replicated_rows(
     )
     keys = key_columns(spec)
     if preload:
-        target_bytes = total_bytes(catalog.spark, catalog.path(spec.warehouse))
-        merged = upsert_sized(base_rows(catalog.warehouse(table), spec, extra), changes, keys, target_bytes)
+        merged = upsert(base_rows(catalog.warehouse(table), spec, extra), changes, keys)
     else:
         merged = latest_per_key(changes, keys)
     return visible(merged, deletes)

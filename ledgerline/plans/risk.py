@@ -82,6 +82,8 @@ def chargeback_risk_model(spark: SparkSession, data_dir: str, cutoff: str | None
     data = data.withColumn("split", split)
     train = data.where(F.col("split") == "train")
     if train.where(F.col("label") == 1.0).limit(1).count() == 0 or train.where(F.col("label") == 0.0).limit(1).count() == 0:
+        # One class alone cannot be learnt from, so all rows are used and marked as such.
+        data = data.withColumn("split", F.lit("train"))
         train = data
     model = risk_pipeline().fit(train)
     scored = model.transform(data)

@@ -28,14 +28,14 @@ def cdc_source(spark: SparkSession, data_dir: str, table: str = "transaction") -
 
     A Structured Streaming file source drains the landed feed
     (``availableNow``) into a Parquet sink with its own checkpoint; the
-    landed envelope is returned.
+    landed records, row images included, are returned.
     """
     cat = catalog(spark, data_dir)
     path = cat.path(cat.spec(table).feed)
     stream = file_stream(spark, path)
     root = run_dir(spark, "cdc_source")
     q = (
-        stream.select(*ENVELOPE)
+        stream.select(*ENVELOPE, "before", "after")
         .writeStream.format("parquet")
         .option("path", f"{root}/landed")
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -43,7 +43,7 @@ def cdc_source(spark: SparkSession, data_dir: str, table: str = "transaction") -
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(stream.select(*ENVELOPE).schema).parquet(f"{root}/landed")
+    return spark.read.schema(stream.select(*ENVELOPE, "before", "after").schema).parquet(f"{root}/landed")
 
 
 def table_select(

@@ -2,7 +2,8 @@
 
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Only when the session has none (a local run or a
-test) is a folder created and set as the session's checkpoint folder.
+test) is a folder created and set as the session's checkpoint folder; on a
+cluster its executors would not share that folder, so the job stops.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ledgerline-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -36,7 +36,7 @@ class Catalog:
         return f"{self.base_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.option("mergeSchema", True).parquet(self.path(name))
 
     @cached_property
     def specs(self) -> dict[str, TableSpec]:

@@ -10,9 +10,9 @@ from ledgerline.sources.files import is_file, parent_and_name
 def file_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files landed at ``path`` (a folder, or one file whose folder is watched).
 
-    The schema is taken from the files landed so far.
+    The schema has every field of the files landed so far.
     """
-    schema = spark.read.parquet(path).schema
+    schema = spark.read.option("mergeSchema", True).parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -113,33 +113,40 @@ def run_concurrently(
     return failed
 
 
-def replicate_all_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate the payments with deletes and key moves taking effect in the warehouse table."""
+    return replicate_table(spark, data_dir, "transaction", deletes=APPLY)
+
+
+def replicate_all_tables(
+    spark: SparkSession, data_dir: str, root: str | None = None, timeout_seconds: float = 6 * 3600
+) -> DataFrame:
     """Run the four table replications at once, one query and checkpoint each.
 
     The queries run concurrently in one application; each is awaited on its
-    own, so a failing table neither stops nor holds up the others.  Returns
-    rows per table and source database of the tables that completed.
+    own, for ``timeout_seconds`` at most, so a failing or hanging table neither
+    stops nor holds up the others.  Returns rows per table and source database;
+    of a table that failed, those of its last committed batch.
     """
     cat = catalog(spark, data_dir)
     root = root or run_dir(spark, "replicate_all")
     reps = {table: replication_for(cat, table, f"{root}/{table}") for table in TABLE_NAMES}
-    failed = run_concurrently(reps, {t: cat.path(r.spec.feed) for t, r in reps.items()})
+    run_concurrently(reps, {t: cat.path(r.spec.feed) for t, r in reps.items()}, timeout_seconds)
     frames = [
         rep.table().groupBy("dbId").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), "dbId", "row_count"
         )
         for table, rep in reps.items()
-        if table not in failed
     ]
-    if not frames:
-        return spark.createDataFrame([], "table_name string, dbId int, row_count bigint")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def resume_replication(spark: SparkSession, data_dir: str, root: str, feed_path: str) -> DataFrame:
+def resume_replication(
+    spark: SparkSession, data_dir: str, root: str, feed_path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Start, or start again, the payments replication on the folder ``root``.
 
     The checkpoint under ``root`` records which landed files were processed;
@@ -147,7 +154,7 @@ def resume_replication(spark: SparkSession, data_dir: str, root: str, feed_path:
     written but not recorded is merged again with no effect.
     """
     cat = catalog(spark, data_dir)
-    rep = run_replication(cat, "transaction", root, feed_path=feed_path, max_files_per_trigger=1)
+    rep = run_replication(cat, "transaction", root, feed_path=feed_path, max_files_per_trigger=max_files_per_trigger)
     return rep.table()
 
 
@@ -157,8 +164,8 @@ def late_start_replication(
     """Replicate payments from a point in the log, skipping earlier history.
 
     Per source database the start is the log position of its first change
-    committed at or after ``start``; it is resolved on the first run and kept
-    in the job's folder, so restarts keep the same start.
+    committed at or after ``start``, found when that change lands.  The start
+    is kept in the job's folder, so restarts keep it.
     """
     from ledgerline.plans.history import epoch_ms
 

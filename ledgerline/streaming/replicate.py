@@ -39,9 +39,9 @@ from ledgerline.operators.merge import (
     latest_per_key,
     visible,
 )
-from ledgerline.plans.replication import LANDING, from_start, start_positions
+from ledgerline.plans.replication import LANDING, start_positions
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.files import exists, total_bytes
+from ledgerline.sources.files import exists, read_text, total_bytes, write_text
 from ledgerline.sources.streams import file_stream
 from ledgerline.streaming.replica import BucketedReplica, bucket_count_for, bucket_of
 from ledgerline.tables import TableSpec
@@ -88,15 +88,47 @@ class TableReplication:
 
     # -- start position -------------------------------------------------
 
-    def resolve_start(self, landed: DataFrame) -> DataFrame | None:
-        """Start positions per source database, fixed on first start and kept across restarts."""
+    def keep_start(self) -> None:
+        """Store the start time on first start; a restart keeps the stored one."""
         if self.start_ms is None:
+            return
+        path = f"{self.root}/start_ms"
+        if not exists(self.spark, path):
+            write_text(self.spark, path, str(self.start_ms))
+        self.start_ms = int(read_text(self.spark, path))
+
+    def _earlier(self, name: str, batch_id: int) -> DataFrame | None:
+        """What batches before this one stored under ``name``."""
+        path = f"{self.root}/{name}"
+        if not exists(self.spark, path):
             return None
-        path = f"{self.root}/start_positions"
-        if not exists(self.spark, f"{path}/_SUCCESS"):
-            recs = tag_source(table_records(landed, self.spec.name), self.sources)
-            start_positions(recs, self.start_ms).write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.option("mergeSchema", True).parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id", "attempt")
+
+    def from_start(self, records: DataFrame, batch_id: int, attempt: str) -> DataFrame:
+        """Records at or after their database's start position, as far as it is known by now.
+
+        A database gets its position with the first qualifying change that
+        lands.  Records before it are set aside; should a qualifying change at
+        an earlier position land later, the start moves there and the set-aside
+        records from there on are applied too.
+        """
+        known, skipped = self._earlier("start_positions", batch_id), self._earlier("before_start", batch_id)
+        found = start_positions(records, self.start_ms)
+        if known is not None:
+            found = found.unionByName(known)
+        place = f"batch_id={batch_id}/attempt={attempt}"
+        found.groupBy("dbId").agg(F.min("_start").alias("_start")).write.parquet(f"{self.root}/start_positions/{place}")
+        starts = self.spark.read.parquet(f"{self.root}/start_positions/{place}")
+        after = F.struct("log_file", "log_pos", "log_row") >= F.col("_start")
+        placed = records.join(starts, "dbId", "left")
+        placed.where(~F.coalesce(after, F.lit(False))).drop("_start").write.parquet(f"{self.root}/before_start/{place}")
+        kept = placed.where(after).drop("_start")
+        if skipped is not None:
+            moved = starts if known is None else starts.join(known.groupBy("dbId").agg(F.min("_start").alias("_known")), "dbId", "left").where(
+                F.col("_known").isNull() | (F.col("_start") < F.col("_known"))
+            ).drop("_known")
+            kept = kept.unionByName(skipped.join(moved, "dbId").where(after).drop("_start"), allowMissingColumns=True)
+        return kept
 
     def record_schema_changes(self) -> None:
         """Record the undeclared fields this job accepts as new columns (once per job folder)."""
@@ -115,7 +147,7 @@ class TableReplication:
 
     # -- one micro-batch ------------------------------------------------
 
-    def process(self, batch: DataFrame, batch_id: int, starts: DataFrame | None = None) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         spec = self.spec
         # Jobs of this table run in their own scheduler pool (used under the FAIR
@@ -137,13 +169,14 @@ class TableReplication:
             attempt = uuid.uuid4().hex[:12]
             bad.write.mode("errorifexists").parquet(f"{self.root}/quarantine/batch={batch_id}/attempt={attempt}")
             good = recs.where(F.col("_reason").isNull()).drop("_reason")
-            if starts is not None:
-                good = from_start(good, starts)
+            if self.start_ms is not None:
+                good = self.from_start(good, batch_id, attempt)
             images = row_images(good, spec, carry=LANDING, extra=self.extra)
             changes = latest_per_key(image_rows(images, spec, self.extra), keys).persist()
             try:
                 self._merge(changes, batch_id)
-                counts = images.groupBy("dbId", "kind").agg(F.count(F.lit(1)).alias("images"))
+                applied = images.select("dbId", "kind", "log_file", "log_pos", "log_row").distinct()
+                counts = applied.groupBy("dbId", "kind").agg(F.count(F.lit(1)).alias("images"))
                 counts.select(F.lit(spec.name).alias("table_name"), "*").write.mode("errorifexists").parquet(
                     f"{self.root}/sync_counts/batch_id={batch_id}/attempt={attempt}"
                 )
@@ -192,12 +225,12 @@ class TableReplication:
         query_name: str | None = None,
     ) -> StreamingQuery:
         spark = self.spark
-        starts = self.resolve_start(spark.read.parquet(feed_path)) if self.start_ms is not None else None
+        self.keep_start()
         self.record_schema_changes()
         stream = file_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            self.process(batch, batch_id, starts)
+            self.process(batch, batch_id)
 
         writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", self.checkpoint)
         if query_name:

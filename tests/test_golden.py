@@ -143,23 +143,15 @@ def test_instants_become_karachi_wall_clock_and_wall_clock_passes(spark, tmp_pat
     }
 
 
-def test_large_target_plan_gives_the_same_table(spark, tmp_path):
-    from ledgerline.operators.merge import base_rows, key_columns, upsert, upsert_sized
-    from ledgerline.plans.replication import change_rows
-
+def test_upsert_keeps_untouched_rows_and_takes_last_images(spark, tmp_path):
     wh = [
         (5, "kept", decimal.Decimal("2.00"), dt.datetime(2025, 1, 1), 2),
         (6, "old", decimal.Decimal("3.00"), dt.datetime(2025, 1, 1), 2),
         (7, "gone", decimal.Decimal("4.00"), dt.datetime(2025, 1, 1), 2),
     ]
     f = FeedBuilder().add("u", img(6, "old"), img(6, "new")).add("d", img(7, "gone"), None).add("c", None, img(8, "a"))
-    folder = write_dataset(spark, str(tmp_path / "d"), f, wh)
-    cat = Catalog(spark, folder)
-    spec = cat.spec("chargeback")
-    keys = key_columns(spec)
-    target = base_rows(cat.warehouse("chargeback"), spec)
-    changes = change_rows(cat, spec)
-    one_shuffle = upsert(target, changes, keys)
-    for max_keys in (10, 1):
-        sized = upsert_sized(target, changes, keys, target_bytes=1, large_target_bytes=0, max_broadcast_keys=max_keys)
-        assert sorted(map(tuple, sized.collect()), key=repr) == sorted(map(tuple, one_shuffle.collect()), key=repr)
+    cat = Catalog(spark, write_dataset(spark, str(tmp_path / "d"), f, wh))
+    applied = replicated_table(cat, "chargeback", deletes=APPLY)
+    assert sorted((r.chargebackId, r.status) for r in applied.collect()) == [(5, "kept"), (6, "new"), (8, "a")]
+    retained = replicated_table(cat, "chargeback")
+    assert sorted((r.chargebackId, r.status) for r in retained.collect()) == [(5, "kept"), (6, "new"), (7, "gone"), (8, "a")]

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected
@@ -145,10 +145,15 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that sizes and parity bits do not rule out."""
     for side in "ab":
         pairs = pairs.join(sets.withColumnsRenamed({c: side if c == "set_key" else f"{side}_{c}" for c in sets.columns}), side)
+    return pairs.where(_may_link(percent)).select("a", "b")
+
+
+def _may_link(percent: int) -> Column:
+    """Whether two sets, described by columns that start with a_ and b_, may be similar enough."""
     total = F.col("a_n_shingles") + F.col("b_n_shingles")
     differ = sum((F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in PARITIES), F.lit(0))
     like = 100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")
-    return pairs.where(like & (differ * (100 + percent) <= (100 - percent) * total)).select("a", "b")
+    return like & (differ * (100 + percent) <= (100 - percent) * total)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -223,10 +228,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     placed = shared.select("signature", "set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_key"))
     apart = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("signature")
-    placed = stored(placed.join(apart, "signature"), "open_signatures")
-    other = placed.withColumnsRenamed({"set_key": "b", "component": "b_component"})
-    rest = placed.withColumnRenamed("set_key", "a").join(other, "signature").where("a < b and component != b_component").select("a", "b").distinct()
-    rest = stored(_possible(rest, sets, percent), "other_pairs")
+    placed = stored(placed.join(apart, "signature").join(sets, "set_key"), "open_signatures")
+    a, b = (placed.withColumnsRenamed({c: side if c == "set_key" else f"{side}_{c}" for c in placed.columns if c != "signature"}) for side in "ab")
+    rest = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & _may_link(percent))
+    rest = rest.select("a", "b").distinct()
+    rest = stored(rest, "other_pairs")
     groups = connected(links.union(compared(rest)))
 
     named = described.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

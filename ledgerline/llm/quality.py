@@ -171,8 +171,12 @@ def fit(documents: DataFrame, text: str = "text", training_rows: int = TRAINING_
     if not counts:
         return np.zeros((FEATURES + 1, 3))
     posterior = dict(zip(counts, estimate(counts)))
-    chosen = filled.select(filled[text].alias("_chosen")).orderBy(F.xxhash64("_chosen")).limit(training_rows)
+    share = min(1.0, 4 * training_rows / sum(counts.values()))  # so that few more texts than needed are sorted
+    ranked = filled.select(filled[text].alias("_chosen"), F.shiftrightunsigned(F.xxhash64(filled[text]), 2).alias("_rank"))
+    chosen = ranked.where(F.col("_rank") <= int(share * 2**62)).orderBy("_rank").limit(training_rows)
     sample = _profiles(chosen, "_chosen", True).collect()
+    if not sample:
+        return np.zeros((FEATURES + 1, 3))
     features = np.stack([np.frombuffer(r["features"], np.float16).astype(np.float32) for r in sample])
     return train(features, np.stack([posterior[r["votes"]] for r in sample]))
 

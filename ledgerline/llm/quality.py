@@ -173,7 +173,7 @@ def fit(documents: DataFrame, text: str = "text", training_rows: int = TRAINING_
     posterior = dict(zip(counts, estimate(counts)))
     share = min(1.0, 4 * training_rows / sum(counts.values()))  # so that few more texts than needed are sorted
     ranked = filled.select(filled[text].alias("_chosen"), F.shiftrightunsigned(F.xxhash64(filled[text]), 2).alias("_rank"))
-    chosen = ranked.where(F.col("_rank") <= int(share * 2**62)).orderBy("_rank").limit(training_rows)
+    chosen = ranked.where(F.col("_rank") <= int(share * 2**62)).dropDuplicates(["_rank"]).orderBy("_rank").limit(training_rows)
     sample = _profiles(chosen, "_chosen", True).collect()
     if not sample:
         return np.zeros((FEATURES + 1, 3))

@@ -27,11 +27,13 @@ from ledgerline.llm import tagger
 from ledgerline.llm.textbytes import chunks
 
 KINDS = ("email", "ip", "card", "phone")
+# Where a run of name characters or digits begins no match, no later place in the run does:
+# the last branch passes over the whole run, so long runs take linear time.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
-    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+    "email": re.compile(r"(?P<span>[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+)|[A-Za-z0-9._%+-]++"),
+    "ip": re.compile(r"(?P<span>[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++))|[0-9]++"),
+    "card": re.compile(r"(?P<span>[0-9]([\x20-]?[0-9])+)"),
+    "phone": re.compile(r"(?P<span>\+[0-9][\x20().0-9-]+[0-9])"),
 }
 # Spans the tagger may add, by what they must hold.
 LOOSE_EMAIL = re.compile(r"[^\s@]+ ?@ ?[^\s@]+[. ][^\s@]+")
@@ -56,7 +58,7 @@ def _luhn(digits: str) -> bool:
 
 def _valid(kind: str, text: str) -> bool:
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in text.split(".")))
     digits = _digits(text)
     if kind == "card":
         return 13 <= len(digits) <= 19 and _luhn(digits)
@@ -73,7 +75,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
         for kind in KINDS
         if kind not in needs or needs[kind] in text
         for m in PATTERNS[kind].finditer(text)
-        if _valid(kind, m[0])
+        if m["span"] and _valid(kind, m[0])
     ]
 
 
@@ -163,7 +165,7 @@ def _acceptable(text: str, kind: str, start: int, end: int) -> bool:
     body = text[start:end]
     if kind == "email":
         return bool(LOOSE_EMAIL.fullmatch(body))
-    if kind == "ip" and not PATTERNS["ip"].fullmatch(body):
+    if kind == "ip" and not re.fullmatch(r"[0-9]+(\.[0-9]+){3}", body):
         return False
     alone = not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
     shaped = kind != "phone" or bool(re.search(r"[ ().-]", body))  # a bare run of digits may be any number
@@ -179,9 +181,11 @@ def find_personal_data(documents: DataFrame, model: dict[str, np.ndarray] | None
     def spans_of(body: str | None) -> list[dict]:
         found = [(*s, True) for s in pattern_spans(body or "")]
         if model is not None and body:
-            taken = [(s, e) for _, s, e, _ in found]
+            taken = np.zeros(len(body), dtype=bool)
+            for _, start, end, _ in found:
+                taken[start:end] = True
             for kind, start, end in tagged_spans(body, model):
-                if all(end <= s or e <= start for s, e in taken) and _acceptable(body, kind, start, end):
+                if not taken[start:end].any() and _acceptable(body, kind, start, end):
                     found.append((kind, start, end, False))
         found.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
         return [dict(zip(("kind", "start", "end", "by_pattern"), s)) for s in found]

@@ -114,13 +114,19 @@ def _labelled(documents: DataFrame, text: str) -> DataFrame:
                 tags += [w.tobytes() for w in _cut(labels, starts, 0)]
             yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary()), pa.array(tags, pa.binary())], names=["codes", "tags"])
 
-    rows = documents.select(documents[text].alias("_text")).where(F.col("_text").rlike("[0-9@]"))
-    return rows.mapInArrow(run, "codes binary, tags binary")
+    return documents.select(documents[text].alias("_text")).mapInArrow(run, "codes binary, tags binary")
 
 
 def fit(documents: DataFrame, text: str = "text", windows: int = TRAINING_WINDOWS) -> dict[str, np.ndarray] | None:
-    """A tagger trained on at most ``windows`` labelled windows, chosen by a hash; None without any."""
-    chosen = _labelled(documents, text).orderBy(F.xxhash64("codes"), "tags").limit(windows).collect()
+    """A tagger trained on at most ``windows`` labelled windows, chosen by a hash; None without any.
+
+    They come from about twice as many different texts, so what tasks send does not grow with the corpus.
+    """
+    rows = documents.select(documents[text].alias("_text")).where(F.col("_text").rlike("[0-9@]"))
+    share = min(1.0, 2 * windows / max(rows.count(), 1))
+    ranked = rows.withColumn("_rank", F.shiftrightunsigned(F.xxhash64("_text"), 2))
+    texts = ranked.where(F.col("_rank") <= int(share * 2**62)).dropDuplicates(["_rank"])
+    chosen = _labelled(texts, "_text").orderBy(F.xxhash64("codes"), "tags").limit(windows).collect()
     if not chosen:
         return None
     codes = np.stack([np.frombuffer(r["codes"], np.uint8) for r in chosen])

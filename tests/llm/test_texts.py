@@ -143,3 +143,9 @@ def test_next_document(spark, monkeypatch):
     assert got == {i: texts[i - 1 if i else 99] for i in texts}
     assert fingerprints.with_next(documents(spark)).count() == len(odd_texts())
     assert fingerprints.with_next(documents(spark, []).limit(0)).count() == 0
+
+
+def test_long_runs_of_characters_take_linear_time():
+    text = "a" * 1_000_000 + " x@y.org " + "1" * 1_000_000 + ". " + "0" * 5_000 + "1.2.3.4"
+    found = personal_data.pattern_spans(text)
+    assert [(kind, text[start:end].lstrip("0")) for kind, start, end in found] == [("email", "x@y.org"), ("ip", "1.2.3.4")]

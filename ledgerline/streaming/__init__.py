@@ -1 +1 @@
-"""Structured Streaming jobs: replication into a bucketed replica, running totals and window counts."""
+"""Structured Streaming jobs: replication into a replica, running totals and window counts."""

@@ -1,0 +1,47 @@
+"""Parquet tables that grow by one part per micro-batch.
+
+A micro-batch appends to several tables (changed rows, counts, totals).  Each
+part is an ordinary Parquet folder ``<table>/batch_id=<n>/attempt=<id>``.  An
+empty marker file, created last, publishes all parts of the batch at once;
+readers take published parts only, so a batch that failed midway leaves no trace.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerline.sources.files import list_files, write_text
+
+
+class BatchTables:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/{table}/batch_id={batch_id}/attempt={attempt}"
+
+    def publish(self, batch_id: int, attempt: str, group: str = "batches") -> None:
+        write_text(self.spark, f"{self.root}/published/{group}/{batch_id}-{attempt}", "")
+
+    def published(self, group: str = "batches") -> dict[int, str]:
+        """The published attempt of each batch, the same one for every reader."""
+        found: dict[int, str] = {}
+        for name in sorted(list_files(self.spark, f"{self.root}/published/{group}")):
+            batch, _, attempt = name.partition("-")
+            if batch.isdigit():
+                found.setdefault(int(batch), attempt)
+        return found
+
+    def read(self, table: str, schema: StructType | str | None = None, after: int = -1, below: int | None = None) -> DataFrame | None:
+        """Published parts of batches past ``after`` and before ``below``; None if there are none.
+
+        With a ``schema``, columns that older parts lack are NULL.
+        """
+        paths = [self.path(table, n, a) for n, a in self.published().items() if n > after and (below is None or n < below)]
+        if not paths:
+            return None
+        reader = self.spark.read.option("basePath", f"{self.root}/{table}")
+        reader = reader.schema(schema) if schema is not None else reader.option("mergeSchema", True)
+        return reader.parquet(*paths)

@@ -1,6 +1,6 @@
 """Replication jobs run as Structured Streaming queries.
 
-Each job drains the landed feed (``availableNow``) into a versioned replica
+Each job drains the landed feed (``availableNow``) into a replica
 under a folder of its own, then returns the replicated table.  Started again
 on the same folder, a job carries on from its checkpoint.
 """
@@ -19,7 +19,6 @@ from ledgerline.operators.merge import APPLY, RETAIN, visible
 from ledgerline.plans.common import catalog
 from ledgerline.sinks.paths import run_dir
 from ledgerline.sources.catalog import Catalog
-from ledgerline.streaming.replica import VersionedTable
 from ledgerline.streaming.replicate import TableReplication, replication_for
 from ledgerline.tables import TABLE_NAMES
 
@@ -176,67 +175,45 @@ def late_start_replication(
     return rep.table()
 
 
-def merchant_totals_job(cat: Catalog, root: str, table: str = "transaction") -> tuple[TableReplication, VersionedTable]:
-    """A replication with deletes applied whose batches also keep per-merchant totals current.
+def _merchant_totals(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """What replica rows add to (or, with ``sign`` -1, take from) each merchant's totals."""
+    live = visible(rows, APPLY).where(F.col("merchantID").isNotNull())
+    return live.groupBy("merchantID").agg(
+        (F.count(F.lit(1)) * sign).alias("transactions"),
+        (F.coalesce(F.sum("amount"), F.lit(0)) * sign).cast("decimal(21,2)").alias("amount_sum"),
+    )
 
-    After every batch the contribution of each touched row is taken back and
-    its new contribution added, starting from the totals of the warehouse
-    table, so totals always equal those of the current table whatever the
-    landing order, replays or batch boundaries.  Totals are versioned per
-    batch like the replica.
-    """
-    spark = cat.spark
-    rep = replication_for(cat, table, f"{root}/replica_job", deletes=APPLY)
-    totals = VersionedTable(spark, f"{root}/totals")
-
-    def contribution(rows: DataFrame, sign: int) -> DataFrame:
-        live = visible(rows, APPLY).where(F.col("merchantID").isNotNull())
-        return live.groupBy("merchantID").agg(
-            (F.count(F.lit(1)) * sign).alias("transactions"),
-            (F.coalesce(F.sum("amount"), F.lit(0)) * sign).cast("decimal(21,2)").alias("amount_sum"),
-        )
 
-    def on_merge(old: DataFrame | None, new_touched: DataFrame, batch_id: int) -> None:
-        prev_v = totals.latest(below=batch_id)
-        prev = totals.read(prev_v) if prev_v is not None else contribution(visible_base(cat, table), 1)
-        parts = [prev, contribution(new_touched, 1)]
-        if old is not None:
-            parts.append(contribution(old, -1))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        out = out.groupBy("merchantID").agg(
-            F.sum("transactions").cast("bigint").alias("transactions"),
-            F.sum("amount_sum").cast("decimal(21,2)").alias("amount_sum"),
-        )
-        totals.write(out, batch_id)
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("merchantID").agg(
+        F.sum("transactions").cast("bigint").alias("transactions"), F.sum("amount_sum").cast("decimal(21,2)").alias("amount_sum")
+    )
 
-    rep.hooks.append(on_merge)
-    return rep, totals
 
+def merchant_totals_job(cat: Catalog, root: str, table: str = "transaction") -> TableReplication:
+    """A replication with deletes applied whose batches also keep per-merchant totals current.
 
-def current_totals(cat: Catalog, totals: VersionedTable, table: str = "transaction") -> DataFrame:
+    Every batch appends by how much it changes the totals: the new contribution
+    of each touched row less its old one.  Totals therefore always equal those of
+    the current table whatever the landing order, replays or batch boundaries.
+    """
+    rep = replication_for(cat, table, root, deletes=APPLY)
+    rep.derived["merchant_totals"] = lambda old, new: _summed(_merchant_totals(new).unionByName(_merchant_totals(old, -1)))
+    return rep
+
+
+def current_totals(rep: TableReplication) -> DataFrame:
     """Merchants with at least one live row, with their count and amount."""
-    latest = totals.read()
-    if latest is None:
-        live = visible_base(cat, table).where(F.col("merchantID").isNotNull())
-        latest = live.groupBy("merchantID").agg(
-            F.count(F.lit(1)).alias("transactions"),
-            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(21,2)").alias("amount_sum"),
-        )
-    return latest.where(F.col("transactions") > 0).select("merchantID", "transactions", "amount_sum")
+    totals = _merchant_totals(rep.rows(below=0))
+    changes = rep.batches.read("merchant_totals", totals.schema)
+    if changes is not None:
+        totals = _summed(totals.unionByName(changes.select(*totals.columns)))
+    return totals.where(F.col("transactions") > 0)
 
 
 def live_merchant_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running payment counts and amounts per merchant, kept current from the change stream."""
     cat = catalog(spark, data_dir)
-    rep, totals = merchant_totals_job(cat, root or run_dir(spark, "live_merchant_totals"))
+    rep = merchant_totals_job(cat, root or run_dir(spark, "live_merchant_totals"))
     rep.start(cat.path(rep.spec.feed)).awaitTermination()
-    return current_totals(cat, totals)
-
-
-def visible_base(cat: Catalog, table: str = "transaction") -> DataFrame:
-    """Rows of the warehouse table before any change, as replica rows."""
-    from ledgerline.operators.merge import base_rows
-
-    return base_rows(cat.warehouse(table), cat.spec(table))
+    return current_totals(rep)

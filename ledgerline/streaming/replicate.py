@@ -1,22 +1,24 @@
 """Streaming replication: change feed in, warehouse table kept in step.
 
-A Structured Streaming query reads the landed feed files and hands each
-micro-batch to :class:`TableReplication`, which
-
-1. types the batch's records, quarantines the bad ones with their reason,
-2. reduces the good ones to the last image per key (one shuffle),
-3. merges them into the replica: only the buckets the batch's keys fall in
-   are read; untouched rows pass through, touched keys take the image with
-   the greatest log order,
-4. writes new versions of those buckets and commits them with a manifest
-   (one unit, see :mod:`ledgerline.streaming.replica`), stores the batch's
-   sync counts, and only then lets Spark record the batch in the query's
-   checkpoint.
-
-A crash between steps 4 and the checkpoint commit makes Spark run the batch
-again on restart; since the merge is idempotent the result is unchanged.
-Progress, the optional start position and all outputs live under one folder
-per table, so restarting on the same folder carries on where it stopped.
+A Structured Streaming query reads the change feed and hands each micro-batch
+to :class:`TableReplication`, which
+
+1. quarantines the batch's bad records with their reason,
+2. reduces the good ones to the last image per key (one shuffle) and appends
+   those, so a batch writes as much as it changes, whatever the table's size,
+3. appends the batch's sync counts and derived tables (such as totals),
+4. publishes all of this at once (see :mod:`ledgerline.streaming.batches`),
+   and only then lets Spark record the batch in the query's checkpoint.
+
+Readers take the latest row per key over the base table and the appended
+batches.  The base is the warehouse table as it was before the feed;
+:meth:`TableReplication.compact` writes a new one, so that readers have fewer
+batches to merge.
+
+A crash between step 4 and the checkpoint makes Spark run the batch again on
+restart; it is published already and nothing is done.  Progress, the optional
+start position and all outputs live under one folder per table, so restarting
+on the same folder carries on where it stopped.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerline.operators.changes import reject_reason, row_images, tag_source, table_records
 from ledgerline.operators.merge import (
@@ -37,20 +40,21 @@ from ledgerline.operators.merge import (
     image_rows,
     key_columns,
     latest_per_key,
+    upsert,
     visible,
 )
 from ledgerline.plans.replication import LANDING, start_positions
 from ledgerline.sources.catalog import Catalog
-from ledgerline.sources.files import exists, read_text, total_bytes, write_text
+from ledgerline.sources.files import exists, read_text, write_text
 from ledgerline.sources.streams import file_stream
-from ledgerline.streaming.replica import BucketedReplica, bucket_count_for, bucket_of
+from ledgerline.streaming.batches import BatchTables
 from ledgerline.tables import TableSpec
 
-# Key sets of a micro-batch up to this many keys are broadcast to the merge;
-# larger batches merge through a shuffle join.
-MAX_BROADCAST_KEYS = 2_000_000
+COUNTS = "table_name string, dbId int, kind string, images bigint, batch_id bigint"
+REJECTED = "feed_name string, feed_partition int, feed_offset bigint, db_name string, op string, reason string"
 
-MergeHook = Callable[[DataFrame, DataFrame, int], None]
+# From the old and the new rows of the keys that a batch touches, the rows it adds to a derived table.
+Derivation = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass
@@ -65,22 +69,11 @@ class TableReplication:
     preload: DataFrame | None = None
     start_ms: int | None = None
     extra: Sequence[tuple[str, str]] = ()
-    hooks: list[MergeHook] = field(default_factory=list)
-
-    buckets: int | None = None
-    preload_bytes: int | None = None
+    derived: dict[str, Derivation] = field(default_factory=dict)
 
     @property
-    def replica(self) -> BucketedReplica:
-        """The replica, with the bucket count it was created with (or will be)."""
-        path = f"{self.root}/replica"
-        probe = BucketedReplica(self.spark, path, key_columns(self.spec), 1)
-        manifest = probe.latest()
-        if manifest is not None:
-            count = int(manifest["bucket_count"])
-        else:
-            count = self.buckets or bucket_count_for(self.preload_bytes)
-        return BucketedReplica(self.spark, path, key_columns(self.spec), count)
+    def batches(self) -> BatchTables:
+        return BatchTables(self.spark, self.root)
 
     @property
     def checkpoint(self) -> str:
@@ -99,10 +92,8 @@ class TableReplication:
 
     def _earlier(self, name: str, batch_id: int) -> DataFrame | None:
         """What batches before this one stored under ``name``."""
-        path = f"{self.root}/{name}"
-        if not exists(self.spark, path):
-            return None
-        return self.spark.read.option("mergeSchema", True).parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id", "attempt")
+        found = self.batches.read(name, below=batch_id)
+        return None if found is None else found.drop("batch_id", "attempt")
 
     def from_start(self, records: DataFrame, batch_id: int, attempt: str) -> DataFrame:
         """Records at or after their database's start position, as far as it is known by now.
@@ -116,12 +107,12 @@ class TableReplication:
         found = start_positions(records, self.start_ms)
         if known is not None:
             found = found.unionByName(known)
-        place = f"batch_id={batch_id}/attempt={attempt}"
-        found.groupBy("dbId").agg(F.min("_start").alias("_start")).write.parquet(f"{self.root}/start_positions/{place}")
-        starts = self.spark.read.parquet(f"{self.root}/start_positions/{place}")
+        start_path = self.batches.path("start_positions", batch_id, attempt)
+        found.groupBy("dbId").agg(F.min("_start").alias("_start")).write.parquet(start_path)
+        starts = self.spark.read.parquet(start_path)
         after = F.struct("log_file", "log_pos", "log_row") >= F.col("_start")
         placed = records.join(starts, "dbId", "left")
-        placed.where(~F.coalesce(after, F.lit(False))).drop("_start").write.parquet(f"{self.root}/before_start/{place}")
+        placed.where(~F.coalesce(after, F.lit(False))).drop("_start").write.parquet(self.batches.path("before_start", batch_id, attempt))
         kept = placed.where(after).drop("_start")
         if skipped is not None:
             moved = starts if known is None else starts.join(known.groupBy("dbId").agg(F.min("_start").alias("_known")), "dbId", "left").where(
@@ -131,16 +122,14 @@ class TableReplication:
         return kept
 
     def record_schema_changes(self) -> None:
-        """Record the undeclared fields this job accepts as new columns (once per job folder)."""
-        if not self.extra:
-            return
-        path = f"{self.root}/schema_changes"
-        if exists(self.spark, f"{path}/_SUCCESS"):
-            return
-        rows = [(self.spec.name, name, type_name, "added") for name, type_name in self.extra]
-        self.spark.createDataFrame(rows, "table_name string, field_name string, field_type string, change string").write.mode(
-            "errorifexists"
-        ).parquet(path)
+        """Record undeclared fields that this job accepts as new columns, each once per job folder."""
+        known = set()
+        if exists(self.spark, f"{self.root}/schema_changes"):
+            known = {r.field_name for r in self.schema_changes().collect()}
+        rows = [(self.spec.name, name, type_name, "added") for name, type_name in self.extra if name not in known]
+        if rows:
+            added = self.spark.createDataFrame(rows, "table_name string, field_name string, field_type string, change string")
+            added.write.mode("append").parquet(f"{self.root}/schema_changes")
 
     def schema_changes(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/schema_changes")
@@ -148,86 +137,57 @@ class TableReplication:
     # -- one micro-batch ------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        spec = self.spec
+        """Append the batch's changes and what follows from them, then publish it all."""
+        spark, spec, batches = self.spark, self.spec, self.batches
+        if batch_id in batches.published():
+            return
         # Jobs of this table run in their own scheduler pool (used under the FAIR
         # scheduler), so tables sharing an application get fair shares.
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"replicate_{spec.name}")
-        keys = key_columns(spec)
-        recs = tag_source(table_records(batch, spec.name), self.sources, how="left")
-        recs = recs.withColumn("_reason", reject_reason(spec, recs, include_timestamps=False))
-        recs = recs.persist()
-        try:
-            bad = recs.where(F.col("_reason").isNotNull()).select(
-                F.lit(spec.name).alias("feed_name"),
-                "feed_partition",
-                "feed_offset",
-                "db_name",
-                "op",
-                F.col("_reason").alias("reason"),
-            )
-            attempt = uuid.uuid4().hex[:12]
-            bad.write.mode("errorifexists").parquet(f"{self.root}/quarantine/batch={batch_id}/attempt={attempt}")
-            good = recs.where(F.col("_reason").isNull()).drop("_reason")
-            if self.start_ms is not None:
-                good = self.from_start(good, batch_id, attempt)
-            images = row_images(good, spec, carry=LANDING, extra=self.extra)
-            changes = latest_per_key(image_rows(images, spec, self.extra), keys).persist()
-            try:
-                self._merge(changes, batch_id)
-                applied = images.select("dbId", "kind", "log_file", "log_pos", "log_row").distinct()
-                counts = applied.groupBy("dbId", "kind").agg(F.count(F.lit(1)).alias("images"))
-                counts.select(F.lit(spec.name).alias("table_name"), "*").write.mode("errorifexists").parquet(
-                    f"{self.root}/sync_counts/batch_id={batch_id}/attempt={attempt}"
-                )
-            finally:
-                changes.unpersist()
-        finally:
-            recs.unpersist()
-
-    def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge the batch's last images per key into the buckets they touch and commit."""
+        attempt = uuid.uuid4().hex[:12]
+
+        def append(rows: DataFrame, table: str) -> None:
+            rows.write.mode("errorifexists").parquet(batches.path(table, batch_id, attempt))
+
+        records = tag_source(table_records(batch, spec.name), self.sources, how="left")
+        records = records.withColumn("_reason", reject_reason(spec, records, include_timestamps=False))
+        bad = records.where(F.col("_reason").isNotNull())
+        append(bad.select(F.lit(spec.name).alias("feed_name"), "feed_partition", "feed_offset", "db_name", "op", F.col("_reason").alias("reason")), "quarantine")
+        good = records.where(F.col("_reason").isNull()).drop("_reason")
+        if self.start_ms is not None:
+            good = self.from_start(good, batch_id, attempt)
+        images = row_images(good, spec, carry=LANDING, extra=self.extra)
+        append(latest_per_key(image_rows(images, spec, self.extra), key_columns(spec)), "changes")
+
+        applied = images.select("dbId", "kind", "log_file", "log_pos", "log_row").distinct()
+        counts = applied.groupBy("dbId", "kind").agg(F.count(F.lit(1)).alias("images"))
+        append(counts.select(F.lit(spec.name).alias("table_name"), "*"), "sync_counts")
+        if self.derived:
+            old, new = self._touched(spark.read.schema(self.row_schema).parquet(batches.path("changes", batch_id, attempt)), batch_id)
+            for table, derive in self.derived.items():
+                append(derive(old, new), table)
+        batches.publish(batch_id, attempt)
+
+    def _touched(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Rows of the keys in ``changes`` before and after the batch."""
         keys = key_columns(self.spec)
-        replica = self.replica
-        previous = replica.latest(below=batch_id)
-        if previous is not None:
-            # Bucket numbers are bounded by the replica's bucket count.
-            touched_buckets = [
-                r[0] for r in changes.select(bucket_of(keys, replica.buckets)).distinct().collect()
-            ]
-            base = replica.read(previous, touched_buckets)
-        elif self.preload is not None:
-            base = base_rows(self.preload, self.spec, self.extra)
-        else:
-            base = None
-        if base is None:
-            old, new_touched, merged = None, changes, changes
-        else:
-            touched = changes.select(*keys)
-            if touched.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-                touched = F.broadcast(touched)
-            untouched = base.join(touched, on=keys, how="left_anti")
-            old = base.join(touched, on=keys, how="left_semi")
-            new_touched = latest_per_key(old.unionByName(changes), keys)
-            merged = untouched.unionByName(new_touched).select(*changes.columns)
-        replica.commit(merged, batch_id, previous)
-        for hook in self.hooks:
-            hook(old, new_touched, batch_id)
+        old = self.rows(below=batch_id).join(changes.select(*keys), keys, "left_semi")
+        return old, upsert(old, changes, keys)
 
     # -- the streaming query --------------------------------------------
 
     def start(
         self,
-        feed_path: str,
+        feed: str | DataFrame,
         *,
         available_now: bool = True,
         max_files_per_trigger: int | None = None,
         query_name: str | None = None,
     ) -> StreamingQuery:
-        spark = self.spark
+        """Start the query on landed Parquet files, or on any streaming DataFrame of change records."""
         self.keep_start()
         self.record_schema_changes()
-        stream = file_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
+        stream = feed if isinstance(feed, DataFrame) else file_stream(self.spark, feed, max_files_per_trigger=max_files_per_trigger)
 
         def run(batch: DataFrame, batch_id: int) -> None:
             self.process(batch, batch_id)
@@ -240,27 +200,52 @@ class TableReplication:
 
     # -- reading results --------------------------------------------------
 
+    @property
+    def row_schema(self) -> StructType:
+        return self._no_rows().schema
+
+    def _no_rows(self) -> DataFrame:
+        return base_rows(self.spark.createDataFrame([], self.spec.schema), self.spec, self.extra)
+
+    def rows(self, below: int | None = None) -> DataFrame:
+        """The latest row per key, deleted ones included, after all batches or those before ``below``."""
+        schema = self.row_schema
+        bases = {n: a for n, a in self.batches.published("bases").items() if below is None or n < below}
+        last = max(bases, default=-1)
+        if bases:
+            base = self.spark.read.schema(schema).parquet(self.batches.path("base", last, bases[last]))
+        else:
+            base = self._no_rows() if self.preload is None else base_rows(self.preload, self.spec, self.extra)
+        changes = self.batches.read("changes", schema, after=last, below=below)
+        changes = self._no_rows() if changes is None else changes.select(*schema.names)
+        return upsert(base, changes, key_columns(self.spec))
+
+    def compact(self) -> None:
+        """Write the table after all published batches as the new base.
+
+        Batches and bases that came before stay in place for readers that still use them.
+        """
+        last = max(self.batches.published(), default=None)
+        if last is None or last in self.batches.published("bases"):
+            return
+        attempt = uuid.uuid4().hex[:12]
+        self.rows(below=last + 1).write.mode("errorifexists").parquet(self.batches.path("base", last, attempt))
+        self.batches.publish(last, attempt, "bases")
+
     def table(self) -> DataFrame:
         """The replicated table as readers see it (declared columns, dbId, accepted extras)."""
-        rows = self.replica.read()
-        if rows is None:
-            rows = base_rows(self.preload, self.spec, self.extra) if self.preload is not None else None
-        if rows is None:
-            return self.spark.createDataFrame([], self.spec.schema)
-        return visible(rows, self.deletes).select(*data_columns(self.spec, self.extra))
+        return visible(self.rows(), self.deletes).select(*data_columns(self.spec, self.extra))
 
     def sync_counts(self) -> DataFrame:
-        """Images applied per batch, source database and kind.
-
-        A batch run again after a crash wrote a second attempt with the same
-        counts; one attempt per batch is kept.
-        """
-        df = self.spark.read.parquet(f"{self.root}/sync_counts")
-        return df.dropDuplicates(["batch_id", "table_name", "dbId", "kind"]).drop("attempt")
+        """Images applied per batch, source database and kind."""
+        found = self.batches.read("sync_counts", COUNTS)
+        return self.spark.createDataFrame([], COUNTS) if found is None else found.drop("attempt")
 
     def quarantine(self) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.root}/quarantine")
-        return df.dropDuplicates(["feed_name", "feed_partition", "feed_offset"]).drop("attempt", "batch")
+        found = self.batches.read("quarantine", REJECTED)
+        if found is None:
+            return self.spark.createDataFrame([], REJECTED)
+        return found.drop("batch_id", "attempt").dropDuplicates(["feed_name", "feed_partition", "feed_offset"])
 
 
 def replication_for(
@@ -281,7 +266,6 @@ def replication_for(
         root=root,
         deletes=deletes,
         preload=cat.warehouse(table) if preload else None,
-        preload_bytes=total_bytes(cat.spark, cat.path(spec.warehouse)) if preload else None,
         start_ms=start_ms,
         extra=extra,
     )

@@ -5,6 +5,7 @@ import os
 from feeds import FEED_SCHEMA, FeedBuilder, img, write_dataset
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import APPLY, RETAIN
 from ledgerline.plans.replication import replicated_table
@@ -111,15 +112,18 @@ def test_one_failing_table_does_not_stop_the_others(spark, tmp_path):
     good = replication_for(cat, "chargeback", str(tmp_path / "good"))
     bad = replication_for(cat, "chargeback", str(tmp_path / "bad"))
 
-    def refuse(old, new, batch_id):
+    def refuse(old, new):
         # Stands in for a target that rejects the batch.
         raise RuntimeError("target rejected the batch")
 
-    bad.hooks.append(refuse)
+    bad.derived["refused"] = refuse
     path = cat.path("chargeback_changes")
     failed = run_concurrently({"bad": bad, "good": good}, {"bad": path, "good": path})
     assert set(failed) == {"bad"}
     assert table_rows(good.table()) == [(1, 2, "b")]
+    # The failed batch had written its changes; readers see none of it.
+    assert os.listdir(tmp_path / "bad" / "changes")
+    assert table_rows(bad.table()) == [] and bad.sync_counts().count() == 0
 
 
 def test_accepted_fields_are_reported(spark, tmp_path):
@@ -179,16 +183,14 @@ def test_merchant_totals_do_not_depend_on_batching(spark, tmp_path_factory, ops,
         "table_name string, ordinal int, column_name string, declared_type string, is_key boolean, is_instant boolean",
     ).write.parquet(f"{folder}/column_specs.parquet")
     cat = Catalog(spark, folder)
-    rep, totals = merchant_totals_job(cat, str(tmp / "job"))
+    rep = merchant_totals_job(cat, str(tmp / "job"))
     recs = sorted(f.records, key=lambda r: r[2])
     start = 0
     for batch_id, end in enumerate([*sorted({c for c in cuts if c < len(recs)}), len(recs)]):
         rep.process(spark.createDataFrame(recs[start:end], schema), batch_id)
         start = end
-    got = sorted(tuple(r) for r in current_totals(cat, totals).collect())
+    got = sorted(tuple(r) for r in current_totals(rep).collect())
     table = replicated_table(cat, "transaction", deletes=APPLY).where("merchantID IS NOT NULL")
-    from pyspark.sql import functions as F
-
     want = sorted(
         (r.merchantID, r.n, (r.s or decimal.Decimal(0)).quantize(decimal.Decimal("0.01")))
         for r in table.groupBy("merchantID").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")).collect()
@@ -196,21 +198,47 @@ def test_merchant_totals_do_not_depend_on_batching(spark, tmp_path_factory, ops,
     assert got == want
 
 
-def test_merge_without_broadcast_gives_the_same_table(spark, tmp_path, monkeypatch):
-    import ledgerline.streaming.replicate as replicate
-
+def test_compaction_keeps_the_table(spark, tmp_path):
     f = FeedBuilder()
     for k in range(1, 8):
         f.add("c", None, img(k, "a"))
     f.add("u", img(3, "a"), img(3, "b")).add("d", img(4, "a"), None).add("u", img(5, "a"), img(9, "a"))
-    data = write_dataset(spark, str(tmp_path / "data"), f)
-    cat = Catalog(spark, data)
+    cat = Catalog(spark, write_dataset(spark, str(tmp_path / "data"), f))
     recs = sorted(f.records, key=lambda r: r[2])
-    results = []
-    for bound in (2_000_000, 0):
-        monkeypatch.setattr(replicate, "MAX_BROADCAST_KEYS", bound)
-        rep = replication_for(cat, "chargeback", str(tmp_path / f"job-{bound}"), deletes=APPLY)
-        rep.process(spark.createDataFrame(recs[:5], FEED_SCHEMA), 0)
-        rep.process(spark.createDataFrame(recs[5:], FEED_SCHEMA), 1)
-        results.append(table_rows(rep.table()))
-    assert results[0] == results[1] == table_rows(replicated_table(cat, "chargeback", deletes=APPLY))
+    rep = replication_for(cat, "chargeback", str(tmp_path / "job"), deletes=APPLY)
+    rep.compact()
+    rep.process(spark.createDataFrame(recs[:9], FEED_SCHEMA), 0)
+    before = table_rows(rep.table())
+    rep.compact()
+    assert table_rows(rep.table()) == before
+    # An old insert delivered again does not bring the deleted key 4 back.
+    rep.process(spark.createDataFrame([recs[3], *recs[9:]], FEED_SCHEMA), 1)
+    assert table_rows(rep.table()) == table_rows(replicated_table(cat, "chargeback", deletes=APPLY))
+
+
+def test_batch_writes_only_the_keys_it_changes(spark, tmp_path):
+    f = FeedBuilder()
+    for k in range(1, 41):
+        f.add("c", None, img(k, "a"))
+    f.add("u", img(3, "a"), img(3, "b"))
+    cat = Catalog(spark, write_dataset(spark, str(tmp_path / "data"), f))
+    rep = replication_for(cat, "chargeback", str(tmp_path / "job"))
+    rep.process(spark.createDataFrame(f.records[:40], FEED_SCHEMA), 0)
+    rep.process(spark.createDataFrame(f.records[40:], FEED_SCHEMA), 1)
+    assert spark.read.parquet(str(tmp_path / "job" / "changes" / "batch_id=1")).count() == 1
+    assert rep.table().count() == 40
+
+
+def test_column_joins_a_running_replica(spark, tmp_path):
+    f = FeedBuilder().add("c", None, img(1, "a")).add("c", None, img(2, "b"))
+    cat = Catalog(spark, write_dataset(spark, str(tmp_path / "data"), f))
+    folder = str(tmp_path / "feed")
+    f.frame(spark).where("feed_offset = 1").write.parquet(folder)
+    replication_for(cat, "chargeback", str(tmp_path / "job")).start(folder).awaitTermination()
+    noted = f.frame(spark).where("feed_offset = 2").withColumn("after", F.col("after").withField("note", F.lit("new")).withField("code", F.lit(7)))
+    noted.write.mode("append").parquet(folder)
+    for extra in ([("note", "string")], [("note", "string"), ("code", "int")]):
+        rep = replication_for(cat, "chargeback", str(tmp_path / "job"), extra=extra)
+        rep.start(folder).awaitTermination()
+        assert sorted((r.chargebackId, r.note) for r in rep.table().collect()) == [(1, None), (2, "new")]
+    assert sorted(r.field_name for r in rep.schema_changes().collect()) == ["code", "note"]

@@ -43,12 +43,13 @@ def valid_changes(
     its earliest valid delivery, ``deliveries`` (all its records) and
     ``first_landed``/``last_landed``.  With ``keep``, only those columns
     (besides the change id and landing order) travel through the
-    de-duplication shuffle, instead of whole row images.
+    de-duplication shuffle, instead of whole row images.  With ``where``, only
+    changes of which some record satisfies it are taken, with all their records.
     """
     spec = cat.spec(table)
     recs = tag_source(table_records(cat.feed(table), table), cat.sources)
     if where is not None:
-        recs = recs.where(where)
+        recs = recs.join(recs.where(where).select(*CHANGE_ID).distinct(), list(CHANGE_ID), "left_semi")
     recs = recs.withColumn("_ok", reject_reason(spec, recs, include_timestamps=False).isNull())
     if keep is not None:
         recs = recs.select(*CHANGE_ID, "landed_at", "feed_partition", "feed_offset", "_ok", *keep)

@@ -1,13 +1,16 @@
 """History jobs on hand-made change sequences and round trips."""
 
 import datetime as dt
+import random
 
 from feeds import FeedBuilder, img, write_dataset
 from pyspark.sql import functions as F
 
-from ledgerline.plans.feed_reports import changelog, replication_lag_percentiles
+from ledgerline.plans.common import valid_changes
+from ledgerline.plans.feed_reports import changelog, landed_after_later_position, replication_lag_percentiles
 from ledgerline.plans.history import key_lineage
 from ledgerline.plans.steps import typed_schema
+from ledgerline.sources.catalog import Catalog
 
 
 def test_key_lineage_follows_chains_and_stops_at_visited_keys(spark, tmp_path):
@@ -100,3 +103,21 @@ def test_risk_model_scores_every_replicated_payment(spark, sf_small):
     assert set(r.split for r in scored.select("split").distinct().collect()) <= {"train", "held_out"}
     if scored.where("split = 'held_out'").select("had_chargeback").distinct().count() == 2:
         assert 0.0 <= held_out_auc(scored) <= 1.0
+
+
+def test_broken_replay_counts_as_a_delivery(spark, tmp_path):
+    f = FeedBuilder().add("c", None, img(1, "a"))
+    # The same change again, without its operation and image, then another key.
+    f.add(None, None, None, pos=f.pos).add("c", None, img(2, "a"))
+    cat = Catalog(spark, write_dataset(spark, str(tmp_path / "data"), f))
+    found = valid_changes(cat, "chargeback", where=F.col("after.chargebackId") == 1).collect()
+    assert [(r.after.chargebackId, r.deliveries) for r in found] == [(1, 2)]
+
+
+def test_out_of_order_landings_within_one_binlog_file(spark):
+    rnd = random.Random(5)
+    # Nearly all records in one file, as after a snapshot.
+    rows = [("f", "db", int(i > 290), i, 0, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=i * 10 + rnd.randint(0, 60))) for i in range(300)]
+    msgs = spark.createDataFrame(rows, "feed_name string, db_name string, log_file long, log_pos long, log_row int, landed_at timestamp")
+    got = {r.log_pos: r.out_of_order for r in landed_after_later_position(msgs).collect()}
+    assert got == {r[3]: any(r[5] > other[5] for other in rows[i + 1 :]) for i, r in enumerate(rows)}

@@ -18,7 +18,8 @@ from ledgerline.sinks.paths import run_dir
 
 def keep_fit(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality scorer accepts."""
-    return quality.score(docs, quality.fit(docs), keep=docs.columns).where("accepted").select(*docs.columns)
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    return quality.score(docs, quality.fit(docs, labels), keep=docs.columns).where("accepted").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, and whether it is fit for training."""
     documents = _table(spark, data_dir, "documents")
-    return quality.score(documents, quality.fit(documents))
+    return quality.score(documents, quality.fit(documents, _table(spark, data_dir, "labels")))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

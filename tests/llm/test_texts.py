@@ -113,6 +113,19 @@ def test_quality_separates_made_up_junk(spark):
     assert quality.score(docs.limit(0), quality.fit(docs.limit(0))).count() == 0
 
 
+def test_quality_learns_insults_of_any_language_from_labels(spark):
+    # All texts are made up; "zorgu..." stands for an insult in a language without a word list.
+    plain = [(i, "\n".join(line.capitalize() + "." for line in prose(i, 150).split("\n"))) for i in range(300)]
+    abusive = [(1000 + i, f"{plain[i][1]} Zorgu{'abcdefgh'[i % 8]} zorgu{'klmnopqr'[i // 8 % 8]}.") for i in range(0, 300, 4)]
+    texts = [row for row in plain if row[0] % 4] + abusive
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i >= 1000)) for i, _ in texts if i % 3], "doc_id bigint, toxic int")
+    kinds = {r.doc_id: r.kind for r in quality.score(docs, quality.fit(docs, labels)).collect()}
+    unlabelled = [i for i in kinds if i % 3 == 0]
+    assert sum(kinds[i] == ("abusive" if i >= 1000 else "fit") for i in unlabelled) >= 0.97 * len(unlabelled)
+    assert quality.fit(docs, labels.limit(0)).labeller is quality.UNTAUGHT
+
+
 def test_shards_are_even_and_whole(spark):
     rows = [(i, "copy of one text " * 20) for i in range(300)] + [(1000 + i, prose(i, 30 + i % 50)) for i in range(600)] + odd_texts()[5:10]
     got = sharding.kd_shards(documents(spark, rows), shards=7).collect()

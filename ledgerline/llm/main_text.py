@@ -4,8 +4,9 @@ Markup is stripped into one line for each block element.  Lines of menus,
 notices, forms and the like weigh nothing, and if a page marks its article,
 neither do lines outside it.  The lengths of the remaining lines are summed
 over a sliding window: text surges where the sum leaves zero and dives where
-it returns.  The stretch with the most text between two such points is kept,
-without the lines that weigh nothing.
+it returns.  Of the stretches between two such points those are kept whose
+lines are long enough beside those of the stretch with the most text, without
+the lines that weigh nothing.  So a long aside does not end the text.
 
 NULL, empty and text-free pages give an empty text.  Rows are independent.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from ledgerline.llm.textbytes import chunks
 
 WINDOW = 5  # lines
+DENSE = 0.25  # least length of a stretch's lines on average, as a share of that in the largest stretch
 
 # A tag, or a whole part that never holds text; quoted attributes may hold ">".
 MARKUP = re.compile(
@@ -97,17 +99,19 @@ def text_lines(page: str) -> list[tuple[str, bool, bool]]:
     return lines
 
 
-def dense_stretch(lengths: np.ndarray, window: int = WINDOW) -> tuple[int, int]:
-    """First and end line of the stretch with the most text between a surge and a dive."""
+def dense_stretches(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
+    """First and end line of each stretch between a surge and a dive that is dense enough."""
     sums = np.convolve(lengths, np.ones(window, dtype=np.int64))  # sums[i]: lines i - window + 1 to i
     busy = np.concatenate([[0], (sums > 0).astype(np.int8), [0]])
     surges, dives = np.flatnonzero(np.diff(busy) > 0), np.flatnonzero(np.diff(busy) < 0)
     if not len(surges):
-        return 0, 0
-    upto = np.concatenate([[0], np.cumsum(lengths)])
+        return []
     ends = np.minimum(dives, len(lengths))
-    best = int(np.argmax(upto[ends] - upto[surges]))
-    return int(surges[best]), int(ends[best])
+    within = lambda values: np.concatenate([[0], np.cumsum(values)])[ends] - np.concatenate([[0], np.cumsum(values)])[surges]
+    text = within(lengths)
+    density = text / within(lengths > 0)
+    dense = density >= DENSE * density[np.argmax(text)]
+    return list(zip(surges[dense].tolist(), ends[dense].tolist()))
 
 
 def main_text(page: str | None) -> str:
@@ -117,8 +121,8 @@ def main_text(page: str | None) -> str:
     if marked:  # nothing outside the article weighs in, so gaps inside it do not end the text
         lines = [line for line, weight in zip(lines, weights) if weight]
         weights = [weight for weight in weights if weight]
-    first, end = dense_stretch(np.array(weights, dtype=np.int64)) if weights else (0, 0)
-    return "\n".join(lines[i][0] for i in range(first, end) if weights[i])
+    stretches = dense_stretches(np.array(weights, dtype=np.int64)) if weights else []
+    return "\n".join(lines[i][0] for first, end in stretches for i in range(first, end) if weights[i])
 
 
 def extract(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), page: str = "html") -> DataFrame:

@@ -62,6 +62,12 @@ def test_main_text():
     assert main_text.main_text(unmarked).endswith("paragraph.\nEnd.")
 
 
+def test_main_text_goes_on_after_a_long_aside():
+    before, after = "The first half of the story. " * 8, "The second half of the story. " * 4
+    page = f"<div>Site</div>{'<nav>' + '<p>Menu</p>' * 9 + '</nav>'}<p>{before}</p><div class=related>{'<p>Another story</p>' * 9}</div><p>{after}</p><p>End.</p>"
+    assert main_text.main_text(page) == f"{before.strip()}\n{after.strip()}\nEnd."
+
+
 def test_personal_data_patterns():
     text = "Ask a.b@mail.example.com or +1 (414) 555-1791; card 4111 1111 1111 1111, not 4111 1111 1111 1112; 10.0.0.255 not 10.0.0.256"
     assert [(k, text[a:b]) for k, a, b in personal_data.pattern_spans(text)] == [

@@ -27,9 +27,9 @@ from ledgerline.llm.textbytes import chunks
 WINDOW = 5  # lines
 DENSE = 0.25  # least length of a stretch's lines on average, as a share of that in the largest stretch
 
-# A tag, or a whole part that never holds text; quoted attributes may hold ">".
+# A tag, or a whole part that never holds text; quoted attributes may hold ">".  An svg may close itself.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|head|title)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""<!--.*?(?:-->|$)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*/>|<(script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>]).*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.S | re.I,
 )
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -47,7 +47,7 @@ ASIDE_NAMES = frozenset(
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE or tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", *ARTICLE):
+    if not attributes or tag in ("html", "head", "body", *ARTICLE):
         return False
     names = " ".join("".join(m) for m in NAMED.findall(attributes)).lower()
     return any(word in ASIDE_NAMES or word == "header" and not in_article for word in re.split(r"[^a-z]+", names))

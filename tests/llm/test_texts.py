@@ -68,6 +68,12 @@ def test_main_text_goes_on_after_a_long_aside():
     assert main_text.main_text(page) == f"{before.strip()}\n{after.strip()}\nEnd."
 
 
+def test_main_text_of_pages_with_open_head_and_empty_svg():
+    head = "<head><meta charset=utf-8><title>No</title><style>p {}</style>"
+    assert main_text.main_text(f"<html>{head}<body><p>Some text") == "Some text"
+    assert main_text.main_text(f"{head}</head><p>One <svg class='a>b' /> two<p>Three<svg><path d=''/><text>no</text></svg><p>Four") == "One two\nThree\nFour"
+
+
 def test_personal_data_patterns():
     text = "Ask a.b@mail.example.com or +1 (414) 555-1791; card 4111 1111 1111 1111, not 4111 1111 1111 1112; 10.0.0.255 not 10.0.0.256"
     assert [(k, text[a:b]) for k, a, b in personal_data.pattern_spans(text)] == [

@@ -7,7 +7,7 @@ the same anchors in every document.  A fingerprint is the ``SKETCH`` least
 anchor hashes, and the likeness of two fingerprints estimates the share of
 anchors that the texts have in common.
 
-A text with fewer words, but not none, has its word sequence as its one anchor.
+A text with words but without such a run has its word sequence as its one anchor.
 NULL and wordless texts have none and an empty fingerprint; two empty
 fingerprints are alike (1.0), an empty one and another are not (0.0).
 """
@@ -43,7 +43,9 @@ def anchors(text: Column) -> Column:
 
     def all_of(h: Column) -> Column:
         whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(h).alias("hash")))
-        return F.when(F.size(h) >= WORDS, among(h)).when(F.size(h) > 0, whole).otherwise(F.slice(whole, 1, 0))
+        none = F.slice(whole, 1, 0)
+        found = F.when(F.size(h) >= WORDS, among(h)).otherwise(none)
+        return _let(found, lambda a: F.when(F.size(a) > 0, a).when(F.size(h) > 0, whole).otherwise(none))
 
     return _let(hashes, all_of)
 

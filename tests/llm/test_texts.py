@@ -8,6 +8,7 @@ import tiktoken
 from corpus_rows import documents, odd_texts, ordered, prose
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, fingerprints, main_text, personal_data, quality, sharding, tagger
 from ledgerline.llm.decontaminate import build_index, contamination, find_phrases, phrases
@@ -160,6 +161,11 @@ def test_fingerprints(spark):
     assert got[1] == got[4] == got[6] == 1.0 and got[3] == got[5] == 0.0 and 0.9 < got[2] <= 1.0
 
 
+def test_every_text_with_words_has_an_anchor(spark):
+    docs = spark.createDataFrame([(prose(i, 5 + i % 5).replace("\n", " "),) for i in range(200)], "a string")
+    assert docs.where(F.size(fingerprints.anchors(docs.a)) == 0).count() == 0
+
+
 def test_next_document(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "SLICE_BYTES", 2000)
     rows = [(i * 7 % 100, prose(i, 20)) for i in range(100)]

@@ -3,9 +3,9 @@
 The letters are words.  Of all runs of ``WORDS`` words, those are anchors whose
 least inner run of ``INNER`` words (by hash) lies at the run's start or end.
 Whether a run is an anchor depends on its own words alone, so a passage has
-the same anchors in every document.  A fingerprint is the ``SKETCH`` least
-anchor hashes, and the likeness of two fingerprints estimates the share of
-anchors that the texts have in common.
+the same anchors in every document.  A fingerprint holds all anchors of a text,
+each with the place where it first occurs.  The likeness of two fingerprints is
+the share of their anchors that match in the same order in both texts.
 
 A text with words but without such a run has its word sequence as its one anchor.
 NULL and wordless texts have none and an empty fingerprint; two empty
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 WORDS = 6
 INNER = 2
-SKETCH = 64
 SLICE_BYTES = 32 << 20  # text that one task holds in order
 
 
@@ -55,25 +54,69 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def sketch(text: Column) -> Column:
-    """The least anchor hashes of a text, as 32-bit numbers in order."""
-    codes = F.transform(anchors(text), lambda a: F.shiftrightunsigned(a["hash"], 32))
-    return F.slice(F.array_sort(F.array_distinct(codes)), 1, SKETCH)
+def fingerprint(text: Column) -> Column:
+    """The distinct anchors of a text in order, as numbers: 32 bits of the hash, then the first position."""
+    codes = F.transform(anchors(text), lambda a: F.shiftleft(F.shiftright(a["hash"], 32), 32).bitwiseOR(a["position"].cast("long")))
+    first = lambda s: F.filter(s, lambda c, i: (i == 0) | (_hash(c) != _hash(F.get(s, i - 1))))
+    return _let(F.sort_array(codes), first)
+
+
+def _hash(code: Column) -> Column:
+    return F.shiftright(code, 32)
+
+
+def _position(code: Column) -> Column:
+    return code.bitwiseAND(F.lit((1 << 31) - 1))
 
 
 def as_text(codes: Column) -> Column:
-    """A sketch as hexadecimal text, 8 digits for each anchor."""
-    return F.array_join(F.transform(codes, lambda c: F.lpad(F.hex(c), 8, "0")), "")
+    """A fingerprint as hexadecimal text, 16 digits for each anchor."""
+    return F.array_join(F.transform(codes, lambda c: F.lpad(F.hex(c), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors, 0 to 1, from the least hashes of both texts together."""
+    """Share of all anchors of both texts that match in consistent order, 0 to 1."""
+    # Bit 31 marks the second text, so equal hashes stand side by side, the first text's before the second's.
+    merged = F.sort_array(F.concat(a, F.transform(b, lambda c: c.bitwiseOR(F.lit(1 << 31)))))
+
+    def pairs(m: Column) -> Column:
+        pair = lambda c, d: F.shiftleft(_position(c), 32).bitwiseOR(_position(d))
+        return F.array_compact(F.transform(m, lambda c, i: F.when(_hash(c) == _hash(F.get(m, i + 1)), pair(c, F.get(m, i + 1)))))
+
+    def share(matches: Column) -> Column:
+        return _in_order(matches) / (F.size(a) + F.size(b) - F.size(matches))
+
+    return F.when(F.size(a) + F.size(b) == 0, F.lit(1.0)).otherwise(_let(F.sort_array(_let(merged, pairs)), share))
+
+
+def _in_order(matches: Column) -> Column:
+    """How many matches (position in one text, then in the other) lie in the best chain of passages.
+
+    A passage is a stretch of matches at the same distance.  The chain takes whole passages, each
+    after the one before in both texts.  Of the chains so far only those are kept that end earlier
+    than every chain of the same size or larger.
+    """
+    distance = lambda m: F.shiftright(m, 32) - _position(m)
+    chains = "array<struct<last:bigint,total:bigint>>"
+    starts = F.filter(F.sequence(F.lit(0), F.size(matches) - 1), lambda i: (i == 0) | (distance(F.get(matches, i)) != distance(F.get(matches, i - 1))))
+
+    def passages(s: Column) -> Column:
+        end = lambda k: F.coalesce(F.get(s, k + 1), F.size(matches))
+        return F.transform(s, lambda i, k: F.struct(_position(F.get(matches, i)).alias("first"), _position(F.get(matches, end(k) - 1)).alias("last"), (end(k) - i).cast("long").alias("total")))
+
+    def extend(kept: Column, passage: Column) -> Column:
+        before = F.array_max(F.transform(F.filter(kept, lambda c: c["last"] < passage["first"]), lambda c: c["total"]))
+
+        def with_new(total: Column) -> Column:
+            better = F.filter(kept, lambda c: (c["last"] < passage["last"]) | (c["total"] > total))
+            new = F.struct(passage["last"].alias("last"), total.alias("total"))
+            beaten = F.exists(kept, lambda c: (c["last"] <= passage["last"]) & (c["total"] >= total))
+            return F.when(beaten, kept).otherwise(F.concat(better, F.array(new)))
 
-    def shared(least: Column) -> Column:
-        return F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.size(least)
+        return _let(passage["total"] + F.coalesce(before, F.lit(0)), with_new)
 
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    return F.when(F.size(union) == 0, F.lit(1.0)).otherwise(_let(union, shared))
+    longest = F.aggregate(_let(starts, passages), F.array().cast(chains), extend, lambda kept: F.array_max(F.transform(kept, lambda c: c["total"])))
+    return F.when(F.size(matches) == 0, F.lit(0).cast("long")).otherwise(longest)
 
 
 def with_next(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -92,20 +92,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     half = F.floor(F.length(body) / 2).cast("int")
     edited = F.concat(F.substring(body, F.lit(1), F.length(body) - half), F.substring(following, F.lit(1), half))
     texts = pairs.select("doc_id", body.alias("text"), edited.alias("edited"), following.alias("next_text"))
-    sketched = texts.select(
+    marked = texts.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"),
-        *[fingerprints.sketch(F.col(c)).alias(f"{c}_sketch") for c in ("text", "edited", "next_text")],
+        *[fingerprints.fingerprint(F.col(c)).alias(f"{c}_anchors") for c in ("text", "edited", "next_text")],
     )
-    return sketched.select(
+    return marked.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprints.as_text(F.col("text_sketch")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("text_sketch"), F.col("edited_sketch")).alias("near_edited"),
-        fingerprints.likeness(F.col("text_sketch"), F.col("next_text_sketch")).alias("near_next"),
+        fingerprints.as_text(F.col("text_anchors")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("text_anchors"), F.col("edited_anchors")).alias("near_edited"),
+        fingerprints.likeness(F.col("text_anchors"), F.col("next_text_anchors")).alias("near_next"),
     )
 
 

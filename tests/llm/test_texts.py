@@ -156,11 +156,20 @@ def test_fingerprints(spark):
     base = prose(60, 400)
     edited = re.sub(r"^\S+", "new", base)
     docs = spark.createDataFrame([(1, base, base), (2, base, edited), (3, base, prose(61, 400)), (4, None, ""), (5, "a b", None), (6, "a b", " a  b")], "n int, a string, b string")
-    likeness = fingerprints.likeness(fingerprints.sketch(docs.a), fingerprints.sketch(docs.b))
+    likeness = fingerprints.likeness(fingerprints.fingerprint(docs.a), fingerprints.fingerprint(docs.b))
     got = {r.n: r.x for r in docs.select("n", likeness.alias("x")).collect()}
     assert got[1] == got[4] == got[6] == 1.0 and got[3] == got[5] == 0.0 and 0.9 < got[2] <= 1.0
 
 
+def test_likeness_of_long_texts_and_moved_passages(spark):
+    shared, a, b = prose(70, 400), prose(71, 9000), prose(72, 9000)
+    one, two, three = prose(73, 300), prose(74, 200), prose(75, 100)
+    rows = [(1, f"{a} {shared}", f"{shared} {b}"), (2, f"{one} {two} {three}", f"{three} {one} {two}"), (3, f"{one} {two}", f"{one} inserted {two}"), (4, a, b)]
+    docs = spark.createDataFrame(rows, "n int, a string, b string")
+    got = {r.n: r.x for r in docs.select("n", fingerprints.likeness(fingerprints.fingerprint(docs.a), fingerprints.fingerprint(docs.b)).alias("x")).collect()}
+    assert 0.015 < got[1] < 0.03 and 0.75 < got[2] < 0.9 and 0.95 < got[3] < 1.0 and got[4] == 0.0
+
+
 def test_every_text_with_words_has_an_anchor(spark):
     docs = spark.createDataFrame([(prose(i, 5 + i % 5).replace("\n", " "),) for i in range(200)], "a string")
     assert docs.where(F.size(fingerprints.anchors(docs.a)) == 0).count() == 0

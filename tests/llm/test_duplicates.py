@@ -100,3 +100,9 @@ def test_repeated_lines_on_odd_rows(spark):
 def test_empty_tables(spark):
     none = documents(spark, []).limit(0)
     assert near_duplicate_groups(none).count() == remove_repeats(none).count() == repeated_lines(none).count() == 0
+
+
+def test_copies_of_long_lines_without_spaces_are_removed(spark):
+    line = "这是一段没有空格的文字，" * 5  # made up for the test
+    docs = documents(spark, [(1, f"{line}\n短句"), (2, f"短句\n{line}")])
+    assert [r.line_no for r in repeated_lines(docs).collect()] == [1]

@@ -10,7 +10,7 @@ longer strings, and those whose rank is unique leave:
 2. The ranked position with all windows that chose it.  Where that whole
    neighbourhood is repeated, every window but those of the first is settled.
 3. What remains are edges of repeated passages.  There each window is ranked
-   by the pair of ranks of its two halves, at growing offsets, up to ``length``.
+   by the pair of ranks of its two halves, which a task hashes from the bytes.
 
 Ranks are 64-bit hashes, so no global numbering is needed.  Documents are
 ordered by id; equal ids with other texts by a hash of the text.  Repeated

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ledgerline.llm import bpe, decontaminate, fingerprints, line_dedup, main_text, quality, sharding
+from ledgerline.llm import bpe, decontaminate, fingerprints, line_dedup, main_text, quality, ranked_search, resampling, sharding, url_filter
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.personal_data import find_personal_data
 from ledgerline.llm.personal_data import fit as fit_tagger
 from ledgerline.llm.repeated_text import remove_repeats
+from ledgerline.llm.steps import stored
+
+# Hosts whose pages are taken or left whatever their address says.
+HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -130,3 +134,19 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's address with the verdict on it and the host rule that gave it, if one did."""
+    return url_filter.judge(_table(spark, data_dir, "pages"), HOST_RULES)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like those of the benchmark."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), n=1)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty best documents for each benchmark item."""
+    index = stored(ranked_search.build_index(_table(spark, data_dir, "documents")), "search_index")
+    return ranked_search.search(index, _table(spark, data_dir, "benchmark"), top=50).withColumnRenamed("query_id", "item_id")

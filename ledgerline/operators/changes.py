@@ -20,7 +20,9 @@ de-duplication in :func:`distinct_changes`:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from ledgerline.functions.decode import (
     log_file_number,
     timestamp_text_ok,
 )
-from ledgerline.tables import TableSpec
+from ledgerline.tables import ColumnSpec, TableSpec
 
 OPS = ("c", "u", "d", "r")
 # Change kinds of row images.
@@ -76,58 +78,65 @@ def _image_has(image_type: T.DataType, field: str) -> bool:
     return isinstance(image_type, T.StructType) and field in image_type.fieldNames()
 
 
-def reject_reason(
-    spec: TableSpec, records: DataFrame, *, include_timestamps: bool = True, tell_missing: bool = True
-) -> Column:
+def _needed(op: Column) -> tuple[tuple[str, Column], ...]:
+    """The images of a record, each with whether its op needs it."""
+    return ("after", op.isin("c", "r", "u")), ("before", op.isin("u", "d"))
+
+
+def _unfit_values(records: DataFrame, columns: Sequence[ColumnSpec], fits: Callable[[Column, ColumnSpec], Column]) -> list[Column]:
+    """For each image and column of ``columns``: the op needs the image, and its text does not fit."""
+    found = []
+    for c in columns:
+        for image, needed in _needed(F.col("op")):
+            image_type = records.schema[image].dataType
+            # Only text values are judged; a typed field needs no decoding.
+            if _image_has(image_type, c.name) and isinstance(image_type[c.name].dataType, T.StringType):
+                found.append(F.coalesce(needed & ~fits(F.col(image)[c.name], c), F.lit(False)))
+    return found
+
+
+def _fits_decimal(value: Column, column: ColumnSpec) -> Column:
+    return decimal_text_ok(value, column.spark_type.precision, column.spark_type.scale)
+
+
+def reject_reason(spec: TableSpec, records: DataFrame, *, include_timestamps: bool = True) -> Column:
     """Why a record cannot be applied, or NULL when it can.
 
     Reasons in order of precedence: ``unknown_source`` (needs a ``dbId``
     column from a left join with the registry), ``bad_op``, ``missing_image``,
     ``null_key``, ``bad_decimal`` and ``bad_timestamp``.  Only the images a
     change needs are judged: the after image of ``c``, ``r`` and ``u``, the
-    before image of ``u`` and ``d``.  Without ``tell_missing`` a missing image
-    counts as ``null_key``, which lets the scan skip image fields nobody reads.
+    before image of ``u`` and ``d``.
     """
     op = F.col("op")
-    before, after = F.col("before"), F.col("after")
-    before_t = records.schema["before"].dataType
-    after_t = records.schema["after"].dataType
-    needs_after = op.isin("c", "r", "u")
-    needs_before = op.isin("u", "d")
-
-    def any_bad(check, cols) -> Column:
-        # Only text values are judged; a typed field needs no decoding.
-        conds = []
-        for c in cols:
-            for needed, image, image_t in ((needs_after, after, after_t), (needs_before, before, before_t)):
-                if _image_has(image_t, c.name) and isinstance(image_t[c.name].dataType, T.StringType):
-                    conds.append(needed & ~check(image[c.name], c))
-        out = F.lit(False)
-        for cond in conds:
-            out = out | F.coalesce(cond, F.lit(False))
-        return out
-
-    key = spec.key
-    missing = (needs_after & after.isNull()) | (needs_before & before.isNull())
-    null_key = (needs_after & after[key].isNull()) | (needs_before & before[key].isNull())
-    bad_decimal = any_bad(
-        lambda v, c: decimal_text_ok(v, c.spark_type.precision, c.spark_type.scale), spec.decimal_columns
-    )
-    reason = F.when(F.col("dbId").isNull(), "unknown_source") if "dbId" in records.columns else None
 
-    def chain(cond, label):
-        nonlocal reason
-        reason = F.when(cond, label) if reason is None else reason.when(cond, label)
+    def either(conditions: list[Column]) -> Column:
+        return reduce(or_, conditions, F.lit(False))
 
-    chain(op.isNull() | ~op.isin(*OPS), "bad_op")
-    if tell_missing:
-        chain(missing, "missing_image")
-    chain(null_key, "null_key")
-    chain(bad_decimal, "bad_decimal")
+    checks = [
+        ("bad_op", op.isNull() | ~op.isin(*OPS)),
+        ("missing_image", either([needed & F.col(image).isNull() for image, needed in _needed(op)])),
+        ("null_key", either([needed & F.col(image)[spec.key].isNull() for image, needed in _needed(op)])),
+        ("bad_decimal", either(_unfit_values(records, spec.decimal_columns, _fits_decimal))),
+    ]
+    if "dbId" in records.columns:
+        checks.insert(0, ("unknown_source", F.col("dbId").isNull()))
     if include_timestamps:
-        bad_ts = any_bad(lambda v, c: timestamp_text_ok(v), spec.timestamp_columns)
-        chain(bad_ts, "bad_timestamp")
-    return reason
+        checks.append(("bad_timestamp", either(_unfit_values(records, spec.timestamp_columns, lambda v, c: timestamp_text_ok(v)))))
+    return F.coalesce(*[F.when(condition, reason) for reason, condition in checks])
+
+
+def can_apply(spec: TableSpec, records: DataFrame) -> Column:
+    """Whether a record has no :func:`reject_reason`, timestamps aside.
+
+    A conjunction of conditions on single fields: what Spark infers from a filter grows fast
+    with the fields in one condition.  A missing image shows as a missing key.
+    """
+    op = F.col("op")
+    keys = [~(needed & F.col(image)[spec.key].isNull()) for image, needed in _needed(op)]
+    source = [F.col("dbId").isNotNull()] if "dbId" in records.columns else []
+    unfit = _unfit_values(records, spec.decimal_columns, _fits_decimal)
+    return reduce(and_, [*source, op.isNotNull(), op.isin(*OPS), *keys, *[~u for u in unfit]])
 
 
 def applicable_records(feed: DataFrame, spec: TableSpec, sources: DataFrame) -> DataFrame:
@@ -138,7 +147,7 @@ def applicable_records(feed: DataFrame, spec: TableSpec, sources: DataFrame) ->
     precision.  Bad records change nothing.
     """
     recs = tag_source(table_records(feed, spec.name), sources)
-    return recs.where(reject_reason(spec, recs, include_timestamps=False, tell_missing=False).isNull())
+    return recs.where(can_apply(spec, recs))
 
 
 def landing_order(prefix: str = "") -> Column:
@@ -235,8 +244,13 @@ def row_images(
     zone = F.col("server_time_zone")
 
     def typed(name: str, target: T.DataType) -> Column:
-        before, after = (_typed(F.col(side), types[side], target, zone) for side in _sides(name))
-        return F.when(F.col("image_sub") == 0, before).otherwise(after).alias(name)
+        is_before = F.col("image_sub") == 0
+        (before, after), (before_type, after_type) = _sides(name), (types[side] for side in _sides(name))
+        if before_type == after_type:
+            # The image's text is picked first, so it is decoded once.
+            return _typed(F.when(is_before, F.col(before)).otherwise(F.col(after)), after_type, target, zone).alias(name)
+        sides = (_typed(F.col(before), before_type, target, zone), _typed(F.col(after), after_type, target, zone))
+        return F.when(is_before, sides[0]).otherwise(sides[1]).alias(name)
 
     return exploded.select(
         *[typed(name, target) for name, target in wanted],

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.changes import (
     CHANGE_ID,
+    can_apply,
     distinct_changes,
-    reject_reason,
     tag_source,
     table_records,
     with_position,
@@ -50,7 +50,7 @@ def valid_changes(
     recs = tag_source(table_records(cat.feed(table), table), cat.sources)
     if where is not None:
         recs = recs.join(recs.where(where).select(*CHANGE_ID).distinct(), list(CHANGE_ID), "left_semi")
-    recs = recs.withColumn("_ok", reject_reason(spec, recs, include_timestamps=False).isNull())
+    recs = recs.withColumn("_ok", can_apply(spec, recs))
     if keep is not None:
         recs = recs.select(*CHANGE_ID, "landed_at", "feed_partition", "feed_offset", "_ok", *keep)
     return distinct_changes(recs, valid=F.col("_ok")).drop("_ok")

@@ -7,19 +7,22 @@ on the same folder, a job carries on from its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.decode import utc_date_of_millis
 from ledgerline.operators.merge import APPLY, RETAIN, visible
-from ledgerline.plans.common import catalog
+from ledgerline.plans.common import catalog, declared_tables
 from ledgerline.sinks.paths import run_dir
 from ledgerline.sources.catalog import Catalog
-from ledgerline.streaming.replicate import TableReplication, replication_for
+from ledgerline.sources.messages import change_records
+from ledgerline.streaming.replicate import COUNTS, AppliedCounts, TableReplication, replication_for
 from ledgerline.tables import TABLE_NAMES
 
 LATENCY_FIELD = [("latencyMs", "int")]
@@ -144,19 +147,99 @@ def replicate_all_tables(
 
 
 def resume_replication(
-    spark: SparkSession, data_dir: str, root: str, feed_path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    feed_path: str,
+    max_files_per_trigger: int | None = None,
+    extra: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Start, or start again, the payments replication on the folder ``root``.
 
     The checkpoint under ``root`` records which landed files were processed;
     files landed while the job was down are picked up, and a batch that was
-    written but not recorded is merged again with no effect.
+    written but not recorded is merged again with no effect.  Fields in
+    ``extra`` that the job did not have before become new columns: rows keep
+    NULL there until a change delivered from now on replaces them.
     """
     cat = catalog(spark, data_dir)
-    rep = run_replication(cat, "transaction", root, feed_path=feed_path, max_files_per_trigger=max_files_per_trigger)
+    rep = run_replication(cat, "transaction", root, feed_path=feed_path, max_files_per_trigger=max_files_per_trigger, extra=extra)
     return rep.table()
 
 
+def replicate_messages(spark: SparkSession, data_dir: str, messages: DataFrame, root: str | None = None, table: str = "transaction") -> TableReplication:
+    """Replicate from a stream of a change connector's JSON messages (column ``value``).
+
+    Messages that cannot be read are quarantined with their text, bad records as in every replication.
+    """
+    cat = catalog(spark, data_dir)
+    rep = replication_for(cat, table, root or run_dir(spark, f"replicate_{table}_messages"))
+    rep.start(change_records(messages, rep.spec)).awaitTermination()
+    return rep
+
+
+WIDER_AMOUNTS = {"amount": "DECIMAL(13,2)", "payableAmount": "DECIMAL(13,2)", "feeAmount": "DECIMAL(13,2)"}
+
+
+def reapply_quarantined_changes(
+    spark: SparkSession, data_dir: str, types: Mapping[str, str] = WIDER_AMOUNTS, root: str | None = None
+) -> DataFrame:
+    """Recover payment changes whose amounts were too large, by widening the table's money columns.
+
+    The replication has run and quarantined those changes.  It is set up again on the same
+    folder with wider types, which its stored rows are read with from then on, and applies
+    from the quarantine what fits now, each change at its own place in the log.
+    """
+    cat = catalog(spark, data_dir)
+    root = root or run_dir(spark, "reapply_quarantined")
+    run_replication(cat, "transaction", root)
+    wider = replication_for(cat, "transaction", root, spec=cat.spec("transaction").with_types(types))
+    wider.reapply_quarantine()
+    return wider.table()
+
+
+def replica_batch_latency(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replicate the payments in one micro-batch per day of landing; report each batch's volume and delay.
+
+    A change counts in the first batch that holds a valid record of it.  Delays run from the
+    changes' commit to the moment at which readers could first see the batch.
+    """
+    cat = catalog(spark, data_dir)
+    rep = replication_for(cat, "transaction", root or run_dir(spark, "replica_batch_latency"))
+    rep.timed = True
+    feed = cat.feed("transaction")
+    day = utc_date_of_millis(F.unix_millis("landed_at"))
+    # One value per calendar day.
+    days = sorted(r[0] for r in feed.select(day.alias("day")).distinct().collect())
+    for number, date in enumerate(days):
+        start = dt.datetime.combine(date, dt.time(), dt.timezone.utc)
+        landed = (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + dt.timedelta(days=1)))
+        rep.process(feed.where(landed), number)
+    report = rep.batch_latency()
+    return report.withColumn("batch_date", utc_date_of_millis(F.unix_millis("first_landed"))).select(
+        "batch_date", "records_in", "images_applied", "first_commit", "last_commit", "version_at", "commit_ms", "min_delay_ms", "max_delay_ms"
+    )
+
+
+def sync_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Row images that replication applies per table, source database and change kind.
+
+    The four feeds are read as streams.  Every batch stores the ids of the changes it holds;
+    a change counts in the first batch that has it, so copies, replays, restarts and the cut
+    into batches leave the totals alone.  The counts per batch are stored with the batch id.
+    """
+    cat = catalog(spark, data_dir)
+    root = root or run_dir(spark, "sync_audit")
+    counters = {t: AppliedCounts(spark, cat.spec(t), cat.sources, f"{root}/{t}") for t in declared_tables(cat)}
+    failed = run_concurrently(counters, {t: cat.path(c.spec.feed) for t, c in counters.items()})
+    if failed:
+        raise RuntimeError(f"counting failed: {failed}")
+    for counter in counters.values():
+        counter.sync_counts().write.mode("append").parquet(f"{root}/sync_counts")
+    counts = spark.read.schema(COUNTS).parquet(f"{root}/sync_counts").distinct()
+    return counts.groupBy("table_name", "dbId", "kind").agg(F.sum("images").alias("images"))
+
+
 def late_start_replication(
     spark: SparkSession, data_dir: str, start: str = "2026-03-01T00:00:00Z", root: str | None = None
 ) -> DataFrame:
@@ -205,8 +288,10 @@ def merchant_totals_job(cat: Catalog, root: str, table: str = "transaction") ->
 def current_totals(rep: TableReplication) -> DataFrame:
     """Merchants with at least one live row, with their count and amount."""
     totals = _merchant_totals(rep.rows(below=0))
-    changes = rep.batches.read("merchant_totals", totals.schema)
+    changes = rep.batches.read("merchant_totals")
     if changes is not None:
+        # A batch that was tried twice has equal rows twice.
+        changes = changes.dropDuplicates(["batch_id", "merchantID"])
         totals = _summed(totals.unionByName(changes.select(*totals.columns)))
     return totals.where(F.col("transactions") > 0)
 

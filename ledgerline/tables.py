@@ -9,7 +9,8 @@ table's changes and the warehouse table they are merged into.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -89,6 +90,10 @@ class TableSpec:
         fields.append(T.StructField("dbId", T.IntegerType(), False))
         return T.StructType(fields)
 
+    def with_types(self, types: Mapping[str, str]) -> TableSpec:
+        """The same table with other declared types for some columns."""
+        return replace(self, columns=tuple(replace(c, declared_type=types.get(c.name, c.declared_type)) for c in self.columns))
+
 
 _DECIMAL = re.compile(r"^DECIMAL\((\d+),\s*(\d+)\)$")
 _TIMESTAMP = re.compile(r"^TIMESTAMP(\(\d+\))?$")

@@ -121,8 +121,8 @@ def test_one_failing_table_does_not_stop_the_others(spark, tmp_path):
     failed = run_concurrently({"bad": bad, "good": good}, {"bad": path, "good": path})
     assert set(failed) == {"bad"}
     assert table_rows(good.table()) == [(1, 2, "b")]
-    # The failed batch had written its changes; readers see none of it.
-    assert os.listdir(tmp_path / "bad" / "changes")
+    # The failed batch had written which changes it holds; readers see none of it.
+    assert os.listdir(tmp_path / "bad" / "applied")
     assert table_rows(bad.table()) == [] and bad.sync_counts().count() == 0
 
 
@@ -198,24 +198,6 @@ def test_merchant_totals_do_not_depend_on_batching(spark, tmp_path_factory, ops,
     assert got == want
 
 
-def test_compaction_keeps_the_table(spark, tmp_path):
-    f = FeedBuilder()
-    for k in range(1, 8):
-        f.add("c", None, img(k, "a"))
-    f.add("u", img(3, "a"), img(3, "b")).add("d", img(4, "a"), None).add("u", img(5, "a"), img(9, "a"))
-    cat = Catalog(spark, write_dataset(spark, str(tmp_path / "data"), f))
-    recs = sorted(f.records, key=lambda r: r[2])
-    rep = replication_for(cat, "chargeback", str(tmp_path / "job"), deletes=APPLY)
-    rep.compact()
-    rep.process(spark.createDataFrame(recs[:9], FEED_SCHEMA), 0)
-    before = table_rows(rep.table())
-    rep.compact()
-    assert table_rows(rep.table()) == before
-    # An old insert delivered again does not bring the deleted key 4 back.
-    rep.process(spark.createDataFrame([recs[3], *recs[9:]], FEED_SCHEMA), 1)
-    assert table_rows(rep.table()) == table_rows(replicated_table(cat, "chargeback", deletes=APPLY))
-
-
 def test_batch_writes_only_the_keys_it_changes(spark, tmp_path):
     f = FeedBuilder()
     for k in range(1, 41):

@@ -21,7 +21,7 @@ de-duplication in :func:`distinct_changes`:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -85,10 +85,17 @@ def _needed(op: Column) -> tuple[tuple[str, Column], ...]:
 
 def _unfit_values(records: DataFrame, columns: Sequence[ColumnSpec], fits: Callable[[Column, ColumnSpec], Column]) -> list[Column]:
     """For each image and column of ``columns``: the op needs the image, and its text does not fit."""
+    return _unfit_columns(records.schema["before"].dataType, records.schema["after"].dataType, tuple(columns), fits)
+
+
+# Wide tables take thousands of expressions, which cost more to build than a small batch to run,
+# so they are kept for the next batch.
+@lru_cache(maxsize=64)
+def _unfit_columns(before: T.DataType, after: T.DataType, columns: tuple[ColumnSpec, ...], fits: Callable[[Column, ColumnSpec], Column]) -> list[Column]:
     found = []
     for c in columns:
         for image, needed in _needed(F.col("op")):
-            image_type = records.schema[image].dataType
+            image_type = after if image == "after" else before
             # Only text values are judged; a typed field needs no decoding.
             if _image_has(image_type, c.name) and isinstance(image_type[c.name].dataType, T.StringType):
                 found.append(F.coalesce(needed & ~fits(F.col(image)[c.name], c), F.lit(False)))
@@ -99,6 +106,10 @@ def _fits_decimal(value: Column, column: ColumnSpec) -> Column:
     return decimal_text_ok(value, column.spark_type.precision, column.spark_type.scale)
 
 
+def _fits_timestamp(value: Column, column: ColumnSpec) -> Column:
+    return timestamp_text_ok(value)
+
+
 def reject_reason(spec: TableSpec, records: DataFrame, *, include_timestamps: bool = True) -> Column:
     """Why a record cannot be applied, or NULL when it can.
 
@@ -122,7 +133,7 @@ def reject_reason(spec: TableSpec, records: DataFrame, *, include_timestamps: bo
     if "dbId" in records.columns:
         checks.insert(0, ("unknown_source", F.col("dbId").isNull()))
     if include_timestamps:
-        checks.append(("bad_timestamp", either(_unfit_values(records, spec.timestamp_columns, lambda v, c: timestamp_text_ok(v)))))
+        checks.append(("bad_timestamp", either(_unfit_values(records, spec.timestamp_columns, _fits_timestamp))))
     return F.coalesce(*[F.when(condition, reason) for reason, condition in checks])
 
 
@@ -195,10 +206,6 @@ def _typed(value: Column, source: T.DataType, target: T.DataType, zone: Column)
     return value if source == target else value.try_cast(target)
 
 
-def _sides(name: str) -> tuple[str, str]:
-    return f"_before_{name}", f"_after_{name}"
-
-
 def row_images(
     changes: DataFrame,
     spec: TableSpec,
@@ -215,55 +222,39 @@ def row_images(
     op = F.col("op")
     before_kind = F.when(op == "u", F.lit(UPDATE_BEFORE)).when(op == "d", F.lit(DELETE))
     after_kind = F.when(op.isin("c", "r"), F.lit(INSERT)).when(op == "u", F.lit(UPDATE_AFTER))
-    wanted = [(c.name, c.spark_type) for c in spec.columns] + [(n, T.DataType.fromDDL(t)) for n, t in extra]
     slots = F.array(
         F.struct(F.lit(0).alias("image_sub"), before_kind.alias("kind")),
         F.struct(F.lit(1).alias("image_sub"), after_kind.alias("kind")),
     )
-    # Each field is a column of its own, so the scan reads only the fields that are used.
-    fields, types = [], {}
-    for image, side in (("before", 0), ("after", 1)):
-        image_type = changes.schema[image].dataType
-        for name, target in wanted:
-            known = _image_has(image_type, name)
-            types[_sides(name)[side]] = image_type[name].dataType if known else target
-            fields.append((F.col(image)[name] if known else F.lit(None).cast(target)).alias(_sides(name)[side]))
-    base = [
-        "dbId",
-        "log_file",
-        "log_pos",
-        "log_row",
-        "op",
-        "commit_ms",
-        "server_time_zone",
-        *carry,
-    ]
-    flat = changes.select(*base, *fields)
+    fields, typed = _image_columns(changes.schema["before"].dataType, changes.schema["after"].dataType, spec, tuple(map(tuple, extra)))
+    place = ["dbId", "log_file", "log_pos", "log_row"]
+    flat = changes.select(*place, "op", "commit_ms", "server_time_zone", *carry, *fields)
     exploded = flat.select("*", F.explode(F.filter(slots, lambda s: s["kind"].isNotNull())).alias("_img"))
     exploded = exploded.select(*flat.columns, "_img.image_sub", "_img.kind")
-    zone = F.col("server_time_zone")
+    return exploded.select(*typed, *place, "image_sub", "kind", "op", "commit_ms", *carry)
+
+
+@lru_cache(maxsize=64)
+def _image_columns(before: T.DataType, after: T.DataType, spec: TableSpec, extra: tuple[tuple[str, str], ...]) -> tuple[list[Column], list[Column]]:
+    """The fields of both images as columns of their own, and from these the typed columns of one image.
 
-    def typed(name: str, target: T.DataType) -> Column:
-        is_before = F.col("image_sub") == 0
-        (before, after), (before_type, after_type) = _sides(name), (types[side] for side in _sides(name))
-        if before_type == after_type:
+    Being separate columns, fields that nobody uses are not read.
+    """
+    zone, is_before = F.col("server_time_zone"), F.col("image_sub") == 0
+    fields, typed = [], []
+    for name, target in [(c.name, c.spark_type) for c in spec.columns] + [(n, T.DataType.fromDDL(t)) for n, t in extra]:
+        sides = []
+        for image, image_type, side in (("before", before, f"_before_{name}"), ("after", after, f"_after_{name}")):
+            known = _image_has(image_type, name)
+            fields.append((F.col(image)[name] if known else F.lit(None).cast(target)).alias(side))
+            sides.append((F.col(side), image_type[name].dataType if known else target))
+        if sides[0][1] == sides[1][1]:
             # The image's text is picked first, so it is decoded once.
-            return _typed(F.when(is_before, F.col(before)).otherwise(F.col(after)), after_type, target, zone).alias(name)
-        sides = (_typed(F.col(before), before_type, target, zone), _typed(F.col(after), after_type, target, zone))
-        return F.when(is_before, sides[0]).otherwise(sides[1]).alias(name)
-
-    return exploded.select(
-        *[typed(name, target) for name, target in wanted],
-        "dbId",
-        "log_file",
-        "log_pos",
-        "log_row",
-        "image_sub",
-        "kind",
-        "op",
-        "commit_ms",
-        *carry,
-    )
+            value = _typed(F.when(is_before, sides[0][0]).otherwise(sides[1][0]), sides[0][1], target, zone)
+        else:
+            value = F.when(is_before, _typed(*sides[0], target, zone)).otherwise(_typed(*sides[1], target, zone))
+        typed.append(value.alias(name))
+    return fields, typed
 
 
 def change_key(spec: TableSpec) -> Column:

@@ -9,9 +9,9 @@ patches the last row of a slice with the first row of the key's next slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.sinks.paths import shared_root
@@ -89,3 +89,31 @@ def max_before(df: DataFrame, order: Sequence[str], value: str, out: str, num_sl
         .withColumn(out, F.greatest("_local", "_earlier"))
         .drop("_slice", "_local", "_earlier")
     )
+
+
+def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column], number: str) -> DataFrame:
+    """Add the last non-NULL value of each expression in the key's earlier rows, and the row's number.
+
+    Rows are numbered from 1 within their key.  As in :func:`next_in_order`, a hot key
+    is cut into range slices; what a slice needs to know of the key's earlier slices
+    (their number of rows and last values) is one row for each slice of a key.
+    """
+    keys, order = list(keys), list(order)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = stable_slices(df.repartitionByRange(n, *keys, *order))
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.select(
+        "*", F.row_number().over(within).cast("bigint").alias("_no"), *[F.last(v, ignorenulls=True).over(earlier).alias(f"_in_{name}") for name, v in values.items()]
+    )
+    lasts = [F.max_by(v, F.when(v.isNotNull(), F.struct(*order))).alias(f"_last_{name}") for name, v in values.items()]
+    per_slice = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_rows"), *lasts)
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select(
+        *keys, "_slice", F.sum("_rows").over(before).alias("_rows_before"), *[F.last(f"_last_{name}", ignorenulls=True).over(before).alias(f"_from_{name}") for name in values]
+    )
+    return local.join(carried, [*keys, "_slice"]).select(
+        *df.columns,
+        (F.col("_no") + F.coalesce("_rows_before", F.lit(0))).alias(number),
+        *[F.coalesce(f"_in_{name}", f"_from_{name}").alias(name) for name in values],
+    )

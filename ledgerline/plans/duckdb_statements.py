@@ -344,14 +344,15 @@ LATE_ARRIVALS = f"""WITH msgs AS (
   SELECT DISTINCT ON (feed_name, feed_partition, feed_offset) * FROM (
 {_envelope("feed_partition, feed_offset, landed_at, source.db AS db_name, source.ts_ms AS ms, TRY_CAST(regexp_extract(source.file, '\\.(\\d+)$', 1) AS BIGINT) AS lf, source.pos AS lp, source.\"row\" AS lr")}) x),
 flagged AS (
-  SELECT m.*, epoch_ms(m.landed_at) - m.ms AS lateness,
+  SELECT m.*, epoch_us(m.landed_at) - m.ms * 1000 AS lateness,
          EXISTS (SELECT 1 FROM msgs m2
                  WHERE m2.feed_name = m.feed_name AND m2.db_name IS NOT DISTINCT FROM m.db_name
                    AND m2.landed_at < m.landed_at
                    AND (m2.lf > m.lf OR (m2.lf = m.lf AND (m2.lp > m.lp OR (m2.lp = m.lp AND m2.lr > m.lr))))) AS ooo
   FROM msgs m)
 SELECT feed_name, db_name, CAST(epoch_ms(ms) AS DATE) AS commit_date, count(*) AS records,
-       count(*) FILTER (WHERE lateness > 3600000) AS late_records, max(lateness) AS max_lateness_ms,
+       count(*) FILTER (WHERE lateness > 3600000000) AS late_records,
+       CAST(floor((max(lateness) + 500) / 1000.0) AS BIGINT) AS max_lateness_ms,
        count(*) FILTER (WHERE ooo) AS out_of_order
 FROM flagged GROUP BY ALL"""
 
@@ -793,3 +794,77 @@ ORACLES.update(
         "change_rate_windows": CHANGE_RATE_WINDOWS,
     }
 )
+
+
+# ---------------------------------------------------------------------------
+# Audits across states and sources
+
+FEBRUARY_MS = (1769904000000, 1772323200000)  # 2026-02-01 and 2026-03-01, 00:00:00 UTC
+
+
+def _net_changes_sql(table: str, since_ms: int, until_ms: int) -> str:
+    names = [c for c, _ in DECLARED_COLUMNS[table]]
+    key, rest = _q(names[0]), [_q(c) for c in names[1:]]
+    states = [replicated_sql(table, deletes="apply", where=f"commit_ms < {ms}") for ms in (since_ms, until_ms)]
+    columns = ", ".join(f"n.{c}" for c in rest)
+    differs = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in rest)
+    return f"""SELECT * FROM (
+SELECT coalesce(n.{key}, o.{key}) AS {key}, {columns}, coalesce(n.dbId, o.dbId) AS dbId,
+       CASE WHEN o.{key} IS NULL THEN 'insert' WHEN n.{key} IS NULL THEN 'delete' WHEN {differs} THEN 'update' END AS change
+FROM ({states[0]}) o FULL JOIN ({states[1]}) n ON o.{key} = n.{key} AND o.dbId = n.dbId) x WHERE change IS NOT NULL"""
+
+
+def _lost_changes_sql(table: str) -> str:
+    names = [c for c, _ in DECLARED_COLUMNS[table]]
+    image = "struct_pack(" + ", ".join(f"{_q(c)} := {_q(c)}" for c in names[1:]) + ")"
+    differing = ", ".join(f"CASE WHEN l.{_q(c)} IS DISTINCT FROM f.{_q(c)} THEN '{c}' END" for c in names[1:])
+    return f"""SELECT '{table}' AS table_name, dbId, pk, log_file, log_pos, log_row,
+       CASE WHEN l IS NULL THEN 'insert' WHEN f IS NULL THEN 'delete' ELSE 'update' END AS lost,
+       CASE WHEN l IS NULL OR f IS NULL THEN [] ELSE list_filter([{differing}], lambda x: x IS NOT NULL) END AS differing_columns,
+       to_timestamp(before_ms / 1000.0) AS lost_after, to_timestamp(commit_ms / 1000.0) AS lost_before
+FROM (
+  SELECT *, lag(a) OVER w AS l, lag(commit_ms) OVER w AS before_ms, CASE WHEN op = 'r' THEN a ELSE b END AS f
+  FROM (SELECT {_q(names[0])} AS pk, dbId, log_file, log_pos, log_row, op, commit_ms,
+               max({image}) FILTER (WHERE image_sub = 0) AS b, max({image}) FILTER (WHERE image_sub = 1) AS a
+        FROM {table}_dimg GROUP BY ALL) s
+  WINDOW w AS (PARTITION BY pk, dbId ORDER BY log_file, log_pos, log_row)) p
+WHERE before_ms IS NOT NULL AND l IS DISTINCT FROM f"""
+
+
+def _overlap_sql(table: str) -> str:
+    names = [c for c, _ in DECLARED_COLUMNS[table]]
+    values = ", ".join(f"CASE WHEN count(DISTINCT {_q(c)}) > 1 OR count({_q(c)}) BETWEEN 1 AND count(*) - 1 THEN '{c}' END" for c in names[1:])
+    return f"""SELECT * FROM (SELECT '{table}' AS table_name, {_q(names[0])} AS pk, list(DISTINCT dbId ORDER BY dbId) AS db_ids,
+       list_filter([{values}], lambda x: x IS NOT NULL) AS differing_columns
+FROM ({replicated_sql(table)}) r GROUP BY {_q(names[0])} HAVING count(DISTINCT dbId) > 1) x WHERE len(differing_columns) > 0"""
+
+
+def _timeline_sql() -> str:
+    payment = {"transaction": "transactionID", "api_logs": "transaction_transactionID", "chargeback": "transactionId", "refund_requests": "transactionId"}
+    events = "\nUNION ALL\n".join(
+        f"""SELECT dbId, {_q(column)} AS payment, log_file, log_pos, log_row, '{t}' AS table_name, op, commit_ms,
+       max({_key_of(t)}) FILTER (WHERE image_sub = 1 OR op = 'd') OVER (PARTITION BY dbId, log_file, log_pos, log_row) AS pk,
+       image_sub, {"struct_pack(s := CASE WHEN image_sub = 1 THEN status END)" if t == "transaction" else "NULL"} AS state
+FROM {t}_dimg"""
+        for t, column in payment.items()
+    )
+    return f"""WITH {_all_changes_ctes()}, events AS (
+  SELECT dbId, payment, log_file, log_pos, log_row, table_name, op, commit_ms, pk, arg_max(state, image_sub) AS state
+  FROM ({events}) e WHERE payment IS NOT NULL GROUP BY ALL)
+SELECT e.dbId, payment AS transactionID, row_number() OVER w AS event_no, table_name, pk, op,
+       to_timestamp(commit_ms / 1000.0) AS commit_time, commit_ms - lag(commit_ms) OVER w AS since_previous_ms,
+       CASE WHEN last_value(state IGNORE NULLS) OVER w IS NULL THEN b.status ELSE (last_value(state IGNORE NULLS) OVER w).s END AS payment_status
+FROM events e LEFT JOIN wh_transaction b ON b.transactionID = e.payment AND b.dbId = e.dbId
+WINDOW w AS (PARTITION BY e.dbId, payment ORDER BY log_file, log_pos, log_row, table_name)"""
+
+
+ORACLES.update(
+    {
+        "incremental_export": _net_changes_sql("transaction", *FEBRUARY_MS),
+        "lost_change_report": f"WITH {_all_changes_ctes()}\n" + "\nUNION ALL\n".join(_lost_changes_sql(t) for t in DECLARED_COLUMNS),
+        "cross_source_key_overlap": "\nUNION ALL\n".join(_overlap_sql(t) for t in DECLARED_COLUMNS),
+        "payment_timeline": _timeline_sql(),
+        "replicate_json_messages": REPLICATED_TRANSACTION,
+        "reapply_quarantined_changes": REPLICATED_TRANSACTION.replace("DECIMAL(11,2)", "DECIMAL(13,2)"),
+    }
+)

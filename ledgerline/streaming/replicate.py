@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -200,18 +201,22 @@ class TableReplication:
         # Jobs of this table run in their own scheduler pool (used under the FAIR
         # scheduler), so tables sharing an application get fair shares.
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"replicate_{spec.name}")
-        if self.timed:
-            began = time.time_ns() // 1_000_000
-            figures = batch.agg(F.count("*").alias("records_in"), F.min("landed_at").alias("first_landed"))
-            batches.append(figures.withColumn("began_ms", F.lit(began)), "figures", batch_id)
+        began = time.time_ns() // 1_000_000
         records = tag_source(table_records(batch, spec.name), self.sources, how="left")
-        batches.append(self.rejected(batch, records), "quarantine", batch_id)
         good = records.where(can_apply(spec, records))
         if self.start_ms is not None:
             good = self.from_start(good, batch_id)
-        batches.append(first_deliveries(good), APPLIED, batch_id)
-        images = image_rows(row_images(good, spec, carry=LANDING, extra=self.extra), spec, self.extra)
-        last = latest_per_key(images, key_columns(spec))
+        beside = {"quarantine": self.rejected(batch, records), APPLIED: first_deliveries(good)}
+        if self.timed:
+            figures = batch.agg(F.count("*").alias("records_in"), F.min("landed_at").alias("first_landed"))
+            beside["figures"] = figures.withColumn("began_ms", F.lit(began))
+        # Small tables are written side by side, while the changes are being planned.
+        with ThreadPoolExecutor(len(beside)) as pool:
+            writes = [pool.submit(batches.append, rows, table, batch_id) for table, rows in beside.items()]
+            images = image_rows(row_images(good, spec, carry=LANDING, extra=self.extra), spec, self.extra)
+            last = latest_per_key(images, key_columns(spec))
+            for write in writes:
+                write.result()
         if self.derived:
             batches.append(last, "touched", batch_id)
             last = spark.read.schema(self.row_schema).parquet(batches.path("touched", batch_id))

@@ -22,6 +22,7 @@ import os
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -31,7 +32,8 @@ from pyspark.sql import types as T
 
 from ledgerline.llm.textbytes import chunks
 
-CACHED_PIECES = 400_000  # per worker; the cache starts afresh beyond it
+CACHED_BYTES = 64 << 20  # of merged pieces per worker, roughly; the cache starts afresh beyond it
+PIECE_BYTES = 200  # what a piece takes besides its characters and ids
 BLOCK = 64
 
 # Code points with the Unicode property White_Space.
@@ -130,6 +132,7 @@ class Vocabulary:
         for rank, token in self.tokens.items():
             self.lengths[rank] = len(token)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.known_bytes = 0
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Ids of one piece: neighbours with the lowest rank merge first, the leftmost on ties."""
@@ -160,11 +163,16 @@ class Vocabulary:
         return tuple(ids)
 
     def ids(self, piece: str) -> tuple[int, ...]:
-        if len(self.known) >= CACHED_PIECES:
+        if self.known_bytes >= CACHED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         found = self.known[piece] = self.merge(piece.encode())
+        self.known_bytes += PIECE_BYTES + 4 * len(piece) + 8 * len(found)
         return found
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
 
 @lru_cache(4)
 def vocabulary(rank_file: bytes) -> Vocabulary:
@@ -226,9 +234,31 @@ def decode(df: DataFrame, keep: Sequence[str] = ("doc_id",), ids: str = "token_i
     fields = [*df.select(*keep).schema.fields, T.StructField("decoded", T.BinaryType())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = vocabulary(ranks).tokens
+        vocab = vocabulary(ranks)
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else ())) for row in batch.columns[-1]]
+            texts = [vocab.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else b"" for row in batch.columns[-1]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], names=[f.name for f in fields])
 
     return df.select(*keep, df[ids].alias("_ids")).mapInArrow(run, T.StructType(fields))
+
+
+def round_trip(df: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text", rank_file: str | None = None) -> DataFrame:
+    """The ``keep`` columns, then ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each row's text.
+
+    Texts are encoded and their ids decoded again in one pass, a chunk at a time, so neither the ids
+    nor the decoded bytes of more than one chunk are held.  The ids are digested as little-endian
+    32-bit integers.
+    """
+    ranks = _read(rank_file)
+    added = (T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType()))
+    fields = [*df.select(*keep).schema.fields, *added]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab = vocabulary(ranks)
+        for batch in chunks(batches, "_text"):
+            ids, bounds = _encode_chunk(batch.column("_text").to_pylist(), vocab)
+            shares = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+            digests = [[sha256(data).hexdigest() for data in part] for part in ((s.astype("<u4").tobytes() for s in shares), map(vocab.decode, shares))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.diff(bounds)), *map(pa.array, digests)], names=[f.name for f in fields])
+
+    return df.select(*keep, df[text].alias("_text")).mapInArrow(run, T.StructType(fields))

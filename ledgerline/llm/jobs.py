@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from ledgerline.llm import bpe, decontaminate, fingerprints, line_dedup, main_text, quality, ranked_search, resampling, sharding, url_filter
 from ledgerline.llm.near_duplicates import near_duplicate_groups
@@ -23,17 +22,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token ids and back: counts and digests of the ids and of the decoded bytes."""
-    encoded = bpe.encode(_table(spark, data_dir, "documents"))
-
-    @pandas_udf("string")
-    def ids_sha256(ids):
-        import hashlib
-
-        return ids.map(lambda a: hashlib.sha256(a.astype("<u4").tobytes()).hexdigest())
-
-    counted = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), ids_sha256("token_ids").alias("ids_sha256"), "token_ids")
-    decoded = bpe.decode(counted, keep=("doc_id", "n_tokens", "ids_sha256"))
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip(_table(spark, data_dir, "documents"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

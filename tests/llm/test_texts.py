@@ -1,5 +1,6 @@
 """Encoding, decontamination, page texts, personal data, quality, shards and fingerprints."""
 
+import hashlib
 import re
 import zlib
 
@@ -34,6 +35,15 @@ def test_encoding_round_trip_on_odd_rows(spark):
         assert (row.token_ends[-1] if row.token_ends else 0) == len(data)
 
 
+def test_round_trip_digests(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_BYTES", 2000)
+    for row in bpe.round_trip(documents(spark), keep=("doc_id", "text")).collect():
+        data = (row.text or "").encode()
+        ids = ENCODER.encode_ordinary(row.text or "")
+        assert row.n_tokens == len(ids) and row.decoded_sha256 == hashlib.sha256(data).hexdigest()
+        assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+
+
 def test_contamination_counts_words_inside_benchmark_phrases(spark):
     item, short = prose(50, 20), "three little words"
     texts = [(1, f"Intro {item.upper()} outro"), (2, " ".join(item.split()[:12])), (3, f"{short}! {short}?"), (4, None), (4, prose(51, 30)), (5, " ".join(item.split()[3:17]))]

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from ledgerline.llm.textbytes import chunks
 
-CACHED_BYTES = 64 << 20  # of merged pieces per worker, roughly; the cache starts afresh beyond it
+CACHED_BYTES = 256 << 20  # of merged pieces per worker, roughly; the cache starts afresh beyond it
 PIECE_BYTES = 200  # what a piece takes besides its characters and ids
 BLOCK = 64
 

@@ -10,7 +10,9 @@ it fills more than k parts.  So no pair is missed, and no cap is needed.
 
 Equal sets are reduced to one first.  Of the sets that share a signature, each
 is compared with the first; pairs not yet settled that way are compared
-afterwards, but only between groups that are still apart.
+afterwards, but only between groups that are still apart.  Before texts move,
+parity bits rule pairs out: 256 for each set where signatures meet, then a
+sketch that grows with the set.
 
 NULL, empty and wordless texts have no shingles and link with nothing.  A text
 of fewer words than a shingle has its word sequence as its one shingle.
@@ -62,6 +64,27 @@ def _parities(text_no: np.ndarray, elements: np.ndarray, rows: int) -> list[np.n
     return list(np.ascontiguousarray(np.packbits(odd.reshape(rows, slots), axis=1).view(np.int64).T))
 
 
+def _sketches(text_no: np.ndarray, elements: np.ndarray, rows: int) -> pa.Array:
+    """As :func:`_parities`, with two to four slots for each element of a set, so that large sets differ visibly too."""
+    sizes = np.maximum(np.bincount(text_no, minlength=rows), 4)
+    slots = 1 << np.ceil(np.log2(2 * sizes)).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(slots)])
+    odd = np.zeros(starts[-1], dtype=np.uint8)
+    slot = mix(elements * MULTIPLIER) & (slots - 1).astype(np.uint64)[text_no]
+    np.bitwise_xor.at(odd, starts[text_no] + slot.astype(np.int64), np.uint8(1))
+    data = pa.py_buffer(np.packbits(odd))
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer((starts // 8).astype(np.int32)), data])
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """The least number of elements in which two sets with these sketches differ."""
+    a, b = sorted((a, b), key=len)
+    while len(b) > len(a):  # slots of the longer sketch that fall together in the shorter one
+        half = len(b) // 2
+        b = (int.from_bytes(b[:half]) ^ int.from_bytes(b[half:])).to_bytes(half)
+    return (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+
+
 def bands(size: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """The bands of sets of the given sizes: (band number or -1, most differing elements).
 
@@ -110,17 +133,17 @@ def signatures(text_no: np.ndarray, elements: np.ndarray, rows: int, percent: in
 
 
 def _described(documents: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_key and the set's parity bits (see :func:`_parities`) of every row."""
+    """doc_id, n_shingles, set_key and the set's parity bits (see :func:`_parities`, :func:`_sketches`) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "_text"):
             sets = shingle_sets(batch.columns[-1], width)
             sizes, keys = _set_keys(*sets, batch.num_rows)
-            columns = [*batch.columns[:-1], *map(pa.array, (sizes, keys, *_parities(*sets, batch.num_rows)))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", *PARITIES])
+            columns = [*batch.columns[:-1], *map(pa.array, (sizes, keys, *_parities(*sets, batch.num_rows))), _sketches(*sets, batch.num_rows)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", *PARITIES, "sketch"])
 
     rows = documents.select(documents[doc_id].alias("doc_id"), documents[text].alias("_text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, set_key bigint, {', '.join(f'{p} bigint' for p in PARITIES)}")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, set_key bigint, {', '.join(f'{p} bigint' for p in PARITIES)}, sketch binary")
 
 
 def _signed(documents: DataFrame, text: str, width: int, percent: int) -> DataFrame:
@@ -156,6 +179,21 @@ def _may_link(percent: int) -> Column:
     return like & (differ * (100 + percent) <= (100 - percent) * total)
 
 
+def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that the sets' sketches do not rule out; ``sketches``: set_key, n_shingles, sketch."""
+    for side in "ab":
+        pairs = pairs.join(sketches.select(F.col("set_key").alias(side), F.col("n_shingles").alias(f"{side}_n"), F.col("sketch").alias(f"{side}_sketch")), side)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, a_n, b_n, a_sketch, b_sketch = batch.columns
+            differ = np.fromiter((least_difference(x.as_py(), y.as_py()) for x, y in zip(a_sketch, b_sketch)), np.int64, len(a))
+            keep = pa.array(differ * (100 + percent) <= (100 - percent) * (a_n.to_numpy() + b_n.to_numpy()))
+            yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], names=["a", "b"])
+
+    return pairs.select("a", "b", "a_n", "b_n", "a_sketch", "b_sketch").mapInArrow(run, "a bigint, b bigint")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are similar enough; ``texts`` has one text for each key.
 
@@ -211,7 +249,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     firsts = signed.groupBy("signature").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z"))
     shared = stored(signed.join(firsts.where("a < z").select("signature", "a"), "signature").distinct(), "shared_signatures")
     sets = described.select("set_key", "n_shingles", *PARITIES).distinct()
-    stars = stored(_possible(shared.where("a < set_key").select("a", F.col("set_key").alias("b")).distinct(), sets, percent), "first_pairs")
+    sketches = described.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    stars = _possible(shared.where("a < set_key").select("a", F.col("set_key").alias("b")).distinct(), sets, percent)
+    stars = stored(_alike(stars, sketches, percent), "first_pairs")
 
     one_each = described.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     body = documents.select(documents[doc_id].alias("doc_id"), documents[text].alias("text"))
@@ -231,8 +271,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     placed = stored(placed.join(apart, "signature").join(sets, "set_key"), "open_signatures")
     a, b = (placed.withColumnsRenamed({c: side if c == "set_key" else f"{side}_{c}" for c in placed.columns if c != "signature"}) for side in "ab")
     rest = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & _may_link(percent))
-    rest = rest.select("a", "b").distinct()
-    rest = stored(rest, "other_pairs")
+    rest = stored(_alike(rest.select("a", "b").distinct(), sketches, percent), "other_pairs")
     groups = connected(links.union(compared(rest)))
 
     named = described.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

@@ -5,6 +5,9 @@ from collections import Counter
 
 from corpus_rows import documents, odd_texts, ordered, prose
 
+import numpy as np
+
+from ledgerline.llm import near_duplicates
 from ledgerline.llm.components import connected
 from ledgerline.llm.line_dedup import repeated_lines, without_lines
 from ledgerline.llm.near_duplicates import near_duplicate_groups
@@ -55,6 +58,18 @@ def test_near_duplicates_at_the_threshold(spark):
     assert ordered(near_duplicate_groups(documents(spark, rows)).collect()) == groups_by_hand(rows)
 
 
+def test_sketches_never_overstate_a_difference():
+    random = np.random.default_rng(5)
+    for size in (0, 1, 7, 60, 1000, 9000):
+        for changed in (0, 1, size // 10, size // 4):
+            a = np.unique(random.integers(0, 2**63, size).astype(np.uint64))
+            b = np.unique(np.concatenate([a[changed:], random.integers(0, 2**63, 2 * changed).astype(np.uint64)]))
+            text_no = np.repeat([0, 1], [len(a), len(b)])
+            sketches = near_duplicates._sketches(text_no, np.concatenate([a, b]), 2).to_pylist()
+            differ = len(np.setxor1d(a, b))
+            assert 0.6 * differ - 3 <= near_duplicates.least_difference(*sketches) <= differ
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, n) for n in range(101, 130)] + [(7, 7), (1, 0)]
     found = {r.node: r.component for r in connected(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

@@ -4,11 +4,17 @@ Markup is stripped into one line for each block element.  Lines of menus,
 notices, forms and the like weigh nothing, and if a page marks its article,
 neither do lines outside it.  The lengths of the remaining lines are summed
 over a sliding window: text surges where the sum leaves zero and dives where
-it returns.  Of the stretches between two such points those are kept whose
-lines are long enough beside those of the stretch with the most text, without
-the lines that weigh nothing.  So a long aside does not end the text.
+it returns.  A stretch between two such points is dense if its lines are long
+enough beside those of the stretch with the most text.  The main text runs from
+the first dense stretch to the last, without the lines that weigh nothing.  So
+neither a long aside nor a short line between two asides ends or thins the text.
 
-NULL, empty and text-free pages give an empty text.  Rows are independent.
+Parts are told by their element or by a word in their class, id or role.  Within
+an article only a whole name counts, and paragraphs and headings stay unless they
+are named as adverts.
+
+NULL, empty and text-free pages give an empty text.  A tag that the page's end cuts
+off is left out.  Rows are independent; the time follows the length of a page.
 """
 
 from __future__ import annotations
@@ -27,9 +33,15 @@ from ledgerline.llm.textbytes import chunks
 WINDOW = 5  # lines
 DENSE = 0.25  # least length of a stretch's lines on average, as a share of that in the largest stretch
 
-# A tag, or a whole part that never holds text; quoted attributes may hold ">".  An svg may close itself.
+# A quote opens a value only after "="; one that never closes is taken as a plain character.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# A tag, or a whole part that never holds text. An svg may close itself; the page may end within a tag.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|$)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*/>|<(script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>]).*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)",
     re.S | re.I,
 )
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -42,6 +54,9 @@ ASIDE = frozenset("nav aside footer form button dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices notification popup promo promotion recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising promo promotion sponsor sponsored".split())
+# Elements that hold the running text of an article.
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -49,8 +64,10 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "head", "body", *ARTICLE):
         return False
-    names = " ".join("".join(m) for m in NAMED.findall(attributes)).lower()
-    return any(word in ASIDE_NAMES or word == "header" and not in_article for word in re.split(r"[^a-z]+", names))
+    names = " ".join(" ".join(m) for m in NAMED.findall(attributes)).lower()
+    if in_article:
+        return not (ADVERT_NAMES if tag in RUNNING else ASIDE_NAMES).isdisjoint(names.split())
+    return any(word in ASIDE_NAMES or word == "header" for word in re.split(r"[^a-z]+", names))
 
 
 def text_lines(page: str) -> list[tuple[str, bool, bool]]:
@@ -94,24 +111,24 @@ def text_lines(page: str) -> list[tuple[str, bool, bool]]:
         elif not closing and tag not in VOID and _is_aside(tag, m[4], article > 0):
             end_line()
             skipped, depth = tag, 1
-    parts.append(page[at:].partition("<")[0] if re.search(r"<[a-zA-Z/!][^>]*$", page[at:]) else page[at:])
+    parts.append(page[at:])
     end_line()
     return lines
 
 
-def dense_stretches(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
-    """First and end line of each stretch between a surge and a dive that is dense enough."""
+def main_span(lengths: np.ndarray, window: int = WINDOW) -> tuple[int, int]:
+    """First line of the first dense stretch between a surge and a dive, and end line of the last one."""
     sums = np.convolve(lengths, np.ones(window, dtype=np.int64))  # sums[i]: lines i - window + 1 to i
     busy = np.concatenate([[0], (sums > 0).astype(np.int8), [0]])
     surges, dives = np.flatnonzero(np.diff(busy) > 0), np.flatnonzero(np.diff(busy) < 0)
     if not len(surges):
-        return []
+        return 0, 0
     ends = np.minimum(dives, len(lengths))
     within = lambda values: np.concatenate([[0], np.cumsum(values)])[ends] - np.concatenate([[0], np.cumsum(values)])[surges]
     text = within(lengths)
     density = text / within(lengths > 0)
     dense = density >= DENSE * density[np.argmax(text)]
-    return list(zip(surges[dense].tolist(), ends[dense].tolist()))
+    return int(surges[dense][0]), int(ends[dense][-1])
 
 
 def main_text(page: str | None) -> str:
@@ -121,8 +138,8 @@ def main_text(page: str | None) -> str:
     if marked:  # nothing outside the article weighs in, so gaps inside it do not end the text
         lines = [line for line, weight in zip(lines, weights) if weight]
         weights = [weight for weight in weights if weight]
-    stretches = dense_stretches(np.array(weights, dtype=np.int64)) if weights else []
-    return "\n".join(lines[i][0] for first, end in stretches for i in range(first, end) if weights[i])
+    first, end = main_span(np.array(weights, dtype=np.int64)) if weights else (0, 0)
+    return "\n".join(lines[i][0] for i in range(first, end) if weights[i])
 
 
 def extract(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), page: str = "html") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -79,6 +80,31 @@ def test_main_text_goes_on_after_a_long_aside():
     assert main_text.main_text(page) == f"{before.strip()}\n{after.strip()}\nEnd."
 
 
+def test_main_text_keeps_a_short_line_between_two_asides():
+    text, aside = "<p>" + "Words of the article go on here. " * 6 + "</p>", "<nav>" + "<p>Menu</p>" * 9 + "</nav>"
+    lines = main_text.main_text(f"<div>Site</div>{aside}{text}{aside}<p>So.</p>{aside}{text}{aside}<div>Imprint</div>").split("\n")
+    assert [line[:5] for line in lines] == ["Words", "So.", "Words"]
+
+
+def test_main_text_with_stray_signs_and_quotes():
+    assert main_text.main_text("<p>x is 3 < 5 and true. Then more text <a hre") == "x is 3 < 5 and true. Then more text"
+    assert main_text.main_text("<article><p class=x'y>It is so. Don't worry</p><p>b</p></article>") == "It is so. Don't worry\nb"
+    assert main_text.main_text("""<p title="a > b" id='c>d'>One</p><p title="open>Two</p>""") == "One\nTwo"
+
+
+def test_main_text_within_an_article_drops_parts_by_whole_names():
+    kept = '<div class="post-header"><h1>Head</h1></div><p class="notice">Note</p><div class="related-work">Work</div>'
+    gone = '<div class="wide ad">Buy</div><p class="advert">Buy</p><section id="comments"><p>First!</p></section><form>Mail</form>'
+    assert main_text.main_text(f"<article>{kept}{gone}<p>End</p></article>") == "Head\nNote\nWork\nEnd"
+
+
+def test_main_text_takes_linear_time_on_broken_pages():
+    begun = time.process_time()
+    for piece in ("<a ", "<!", "<a b='", '<p x="', "<svg ", "< ", "</", "<a =", "<!--", "<b>"):
+        main_text.main_text("<p>Text</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - begun < 10
+
+
 def test_main_text_of_pages_with_open_head_and_empty_svg():
     head = "<head><meta charset=utf-8><title>No</title><style>p {}</style>"
     assert main_text.main_text(f"<html>{head}<body><p>Some text") == "Some text"

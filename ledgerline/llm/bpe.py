@@ -4,8 +4,8 @@ Texts are cut into pieces without a regular expression: every code point gets
 a symbol (its class and what follows it), and a small state machine over these
 symbols tells where a piece starts.  The machine runs as an associative scan:
 the transition functions of blocks are composed, which gives each block its
-entry state, and then all blocks advance together.  Each distinct piece is
-merged once per worker and looked up after that.
+entry state, and then all blocks advance together.  Arrow finds the distinct
+pieces of a chunk; each is merged once per worker and looked up after that.
 
 The pieces are those of the pattern
 ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``.
@@ -131,7 +131,7 @@ class Vocabulary:
         self.lengths = np.zeros(max(self.tokens, default=0) + 1, dtype=np.int64)
         for rank, token in self.tokens.items():
             self.lengths[rank] = len(token)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[bytes, tuple[int, ...]] = {}
         self.known_bytes = 0
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
@@ -162,12 +162,12 @@ class Vocabulary:
             i = end[i]
         return tuple(ids)
 
-    def ids(self, piece: str) -> tuple[int, ...]:
+    def ids(self, piece: bytes) -> tuple[int, ...]:
         if self.known_bytes >= CACHED_BYTES:
             self.known.clear()
             self.known_bytes = 0
-        found = self.known[piece] = self.merge(piece.encode())
-        self.known_bytes += PIECE_BYTES + 4 * len(piece) + 8 * len(found)
+        found = self.known[piece] = self.merge(piece)
+        self.known_bytes += PIECE_BYTES + len(piece) + 8 * len(found)
         return found
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -197,11 +197,20 @@ def _encode_chunk(texts: list[str | None], vocab: Vocabulary) -> tuple[np.ndarra
     edges = np.cumsum(lengths) - lengths
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     starts = piece_starts(codes, edges[lengths > 0])
-    known, ids, at = vocab.known, vocab.ids, starts.tolist()
-    found = [known.get(piece) or ids(piece) for a, b in zip(at, [*at[1:], len(joined)]) if (piece := joined[a:b])]
-    counts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+    data = joined.encode()
+    places = np.append(starts, len(codes))
+    if len(data) > len(codes):  # from code points to bytes
+        widths = 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+        places = np.concatenate([[0], np.cumsum(widths)])[places]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+    known, ids, which = vocab.known, vocab.ids, pieces.indices.to_numpy()
+    found = [known.get(piece) or ids(piece) for piece in pieces.dictionary.to_pylist()]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+    counts = np.concatenate([[0], np.cumsum(sizes[which])])
+    shift = (np.cumsum(sizes) - sizes)[which] - counts[:-1]  # from a token's place here to its place in flat
     bounds = counts[np.searchsorted(starts, np.append(edges, len(joined)))]
-    return np.fromiter(chain.from_iterable(found), np.int32, int(counts[-1])), bounds
+    return flat[np.repeat(shift, sizes[which]) + np.arange(counts[-1])], bounds
 
 
 def encode(df: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text", rank_file: str | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ from corpus_rows import documents, odd_texts, ordered, prose
 
 import numpy as np
 
-from ledgerline.llm import near_duplicates
+from pyspark.sql import functions as F
+
+from ledgerline.llm import line_dedup, near_duplicates
 from ledgerline.llm.components import connected
 from ledgerline.llm.line_dedup import repeated_lines, without_lines
 from ledgerline.llm.near_duplicates import near_duplicate_groups
@@ -121,3 +123,39 @@ def test_copies_of_long_lines_without_spaces_are_removed(spark):
     line = "这是一段没有空格的文字，" * 5  # made up for the test
     docs = documents(spark, [(1, f"{line}\n短句"), (2, f"短句\n{line}")])
     assert [r.line_no for r in repeated_lines(docs).collect()] == [1]
+
+
+def test_similar_lines_of_every_size_share_a_mark_and_others_do_not(spark):
+    # Lines with words added and left out, as many as a likeness of 0.8 allows; all from one small vocabulary.
+    lines, similar = [], set()
+    for n in range(5, 70):
+        words = list(dict.fromkeys(prose(n, 2 * n).split()))
+        random = np.random.default_rng(n)
+        for out in range(n // 5 + 1):
+            new = (5 * (n - out) - 4 * n) // 4  # the most for which 100 * (n - out) >= 80 * (n + new)
+            changed = [*random.permutation(words[:n])[out:], *words[n : n + new]]
+            similar.add((len(lines), len(lines) + 1))
+            lines += [" ".join(words[:n]), " ".join(changed)]
+    found = spark.createDataFrame(list(enumerate(lines)), "i int, line string").select("i", line_dedup._marks(line_dedup.word_set(F.col("line")), 80).alias("marks"))
+    marks = {r.i: set(r.marks) for r in found.collect()}
+    assert all(marks[a] & marks[b] for a, b in similar)
+    strangers = [(a, b) for a in marks for b in marks if a < b and 0 < len(set(lines[a].split()) & set(lines[b].split())) < 3]
+    assert len(strangers) > 1000 and sum(bool(marks[a] & marks[b]) for a, b in strangers) < len(strangers) / 100
+
+
+def test_variants_of_one_line_among_lines_with_common_words(spark):
+    # Near copies that are unlike the earliest line of their group but like a later one; made up for the test.
+    words = prose(7, 60).split()
+    texts = ["\n".join(" ".join(words[shift : shift + 30]) for shift in range(start, start + 12, 3)) for start in (0, 6, 12, 18)]
+    texts += [prose(n, 48, vocabulary=20) for n in range(20)]
+    rows, seen, expected = list(enumerate(texts)), [], set()
+    for doc_id, text in rows:
+        for number, line in enumerate(text.split("\n")):
+            found = set(line.split())
+            if len(found) >= 5 and any(100 * len(found & w) >= 80 * len(found | w) for w in seen):
+                expected.add((doc_id, number))
+            if len(found) >= 5:
+                seen.append(found)
+    docs = documents(spark, rows)
+    keys = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"))
+    assert {(r.doc_id, r.line_no) for r in repeated_lines(docs).join(keys, "doc_key").collect()} == expected

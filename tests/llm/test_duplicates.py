@@ -159,3 +159,13 @@ def test_variants_of_one_line_among_lines_with_common_words(spark):
     docs = documents(spark, rows)
     keys = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"))
     assert {(r.doc_id, r.line_no) for r in repeated_lines(docs).join(keys, "doc_key").collect()} == expected
+
+
+def test_lines_that_share_only_common_long_words_share_no_mark(spark):
+    # Lines made up for the test: long words that all of them have, short ones that one line has.
+    common = [f"commonplace{i}" for i in range(12)]
+    lines = [(n, " ".join([*common, *(f"{n}x{i}" for i in range(12))])) for n in range(60)]
+    table = spark.createDataFrame(lines, "doc_key long, line string")
+    words = line_dedup.word_set(F.col("line"), line_dedup._common_words(table, len(lines)))
+    marks = table.select(F.explode(line_dedup._marks(words, 80)).alias("mark"))
+    assert marks.count() == marks.distinct().count() == 60 * 10

@@ -11,7 +11,7 @@ it fills more than k parts.  So no pair is missed, and no cap is needed.
 Equal sets are reduced to one first.  Of the sets that share a signature, each
 is compared with the first; pairs not yet settled that way are compared
 afterwards, but only between groups that are still apart.  Before texts move,
-parity bits rule pairs out: 256 for each set where signatures meet, then a
+parity bits rule pairs out: 1024 for each set where signatures meet, then a
 sketch that grows with the set.
 
 NULL, empty and wordless texts have no shingles and link with nothing.  A text
@@ -31,7 +31,7 @@ from ledgerline.llm.components import connected
 from ledgerline.llm.steps import stored
 from ledgerline.llm.textbytes import LOWER, MULTIPLIER, NOT_WHITE, chunks, distinct_pairs, mix, shingles, text_bytes, word_hashes, words
 
-PARITIES = ("parity_0", "parity_1", "parity_2", "parity_3")
+PARITIES = tuple(f"parity_{i}" for i in range(16))
 BAND_RATIO = 1.5  # size of a band's largest set over its smallest
 
 
@@ -54,13 +54,14 @@ def _set_keys(text_no: np.ndarray, elements: np.ndarray, rows: int) -> tuple[np.
 
 
 def _parities(text_no: np.ndarray, elements: np.ndarray, rows: int) -> list[np.ndarray]:
-    """Whether each of 256 slots holds an odd number of a set's elements, as four 64-bit numbers.
+    """Whether each of 1024 slots holds an odd number of a set's elements, as 64-bit numbers.
 
     Sets that differ in k elements differ in k of these bits at most.
     """
     slots = 64 * len(PARITIES)
     slot = (mix(elements * MULTIPLIER) % np.uint64(slots)).astype(np.int64)
-    odd = (np.bincount(text_no * slots + slot, minlength=rows * slots) & 1).astype(np.uint8)
+    odd = np.zeros(rows * slots, dtype=np.uint8)
+    np.bitwise_xor.at(odd, text_no * slots + slot, np.uint8(1))
     return list(np.ascontiguousarray(np.packbits(odd.reshape(rows, slots), axis=1).view(np.int64).T))
 
 

@@ -169,3 +169,12 @@ def test_lines_that_share_only_common_long_words_share_no_mark(spark):
     words = line_dedup.word_set(F.col("line"), line_dedup._common_words(table, len(lines)))
     marks = table.select(F.explode(line_dedup._marks(words, 80)).alias("mark"))
     assert marks.count() == marks.distinct().count() == 60 * 10
+
+
+def test_parity_bits_rule_out_unlike_sets_of_many_shingles(spark):
+    random = np.random.default_rng(3)
+    sets = [np.unique(random.integers(0, 2**63, 1800).astype(np.uint64)) for _ in range(2)]
+    parities = near_duplicates._parities(np.repeat([0, 1], [len(s) for s in sets]), np.concatenate(sets), 2)
+    row = {f"{side}_{name}": int(bits[i]) for i, side in enumerate("ab") for name, bits in zip(near_duplicates.PARITIES, parities)}
+    pair = spark.createDataFrame([{**row, "a_n_shingles": len(sets[0]), "b_n_shingles": len(sets[1])}])
+    assert pair.where(near_duplicates._may_link(80)).count() == 0

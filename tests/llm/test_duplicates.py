@@ -171,6 +171,16 @@ def test_lines_that_share_only_common_long_words_share_no_mark(spark):
     assert marks.count() == marks.distinct().count() == 60 * 10
 
 
+def test_listed_words_are_ordered_by_how_common_they_are(spark):
+    # Lines made up for the test: every word comes twice at least, the long ones in all lines.
+    common = [f"commonplace{i}" for i in range(12)]
+    lines = [(n, " ".join([*common, *(f"{n}x{i}" for i in range(12))])) for n in range(60)]
+    table = spark.createDataFrame(lines, "doc_key long, line string")
+    words = line_dedup.word_set(F.col("line"), line_dedup._common_words(table.union(table), len(lines)))
+    marks = table.select(F.explode(line_dedup._marks(words, 80)).alias("mark"))
+    assert marks.count() == marks.distinct().count() == 60 * 10
+
+
 def test_parity_bits_rule_out_unlike_sets_of_many_shingles(spark):
     random = np.random.default_rng(3)
     sets = [np.unique(random.integers(0, 2**63, 1800).astype(np.uint64)) for _ in range(2)]
